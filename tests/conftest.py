@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 
 from ratingflow.session import build_session
@@ -58,16 +60,18 @@ def duck_query(data_dir: str, sql: str):
 def _norm(value, digits: int):
     if value is None:
         return None
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v, digits) for v in value.tolist())
+    if isinstance(value, np.generic):
+        value = value.item()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(_norm(v, digits) for v in value.tolist())
+        return round(value, digits) + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
-    if hasattr(value, "item"):
-        return _norm(value.item(), digits)
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime().replace(tzinfo=None)
     return value
 
 
@@ -83,9 +87,12 @@ def _sort_key(row):
 
 
 def _is_na(v):
+    if v is None:
+        return True
+    if isinstance(v, (np.ndarray, list, tuple, str)):
+        return False
     try:
-        return v is None or (not isinstance(v, (list, tuple, str)) and not hasattr(v, "tolist")
-                             and v != v)
+        return bool(pd.isna(v))
     except (TypeError, ValueError):
         return False
 
