@@ -146,62 +146,16 @@ def line_ranges(lines: DataFrame, n_batches: int) -> DataFrame:
 
 
 def incremental_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                n_batches: int = 3) -> DataFrame:
-    """Score the request lines as batches of line_no ranges arriving one after another."""
+                                n_batches: int = 3, resend: tuple[int, ...] = (0,)) -> DataFrame:
+    """Score the request lines as batches of line_no ranges arriving one after another.
+
+    The batches in ``resend`` arrive a second time after the others, as a
+    re-delivery would; the upsert by line_no leaves the table unchanged.
+    """
     out = out_dir.rstrip("/") if out_dir else fresh_state_path(spark, "incremental_request_scoring")
     lines = line_ranges(request_lines(spark, data_dir), n_batches)
     result = None
-    for b in range(n_batches):
+    for b in [*range(n_batches), *[r for r in resend if 0 <= r < n_batches]]:
         result = score_request_batch(spark, data_dir, lines.where(F.col("batch") == b),
                                      f"{out}/predictions")
     return result
-
-
-# ---------------------------------------------------------------------------
-# Keyed dimensions
-
-
-def upsert_dimension(spark: SparkSession, dim_path: str, batch: DataFrame, key: str,
-                     order_col: str = "line_no") -> DataFrame:
-    """Merge ``batch`` into the dimension at ``dim_path``: per key, the row with the
-    greatest ``order_col`` wins, so batches can come in any order and repeats
-    change nothing. Returns the new version."""
-    current = read_versioned(spark, dim_path)
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    cols = [c for c in rows.columns if c != key]
-    latest = rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_v")).select(
-        key, *[F.col(f"_v.{c}").alias(c) for c in cols])
-    return publish_version(spark, dim_path, latest)
-
-
-def _merge_in_batches(spark: SparkSession, rows: DataFrame, dim_path: str, key: str,
-                      n_batches: int) -> DataFrame:
-    """Merge line_no-range batches newest first, the order a late backfill would take."""
-    batched = line_ranges(rows, n_batches)
-    result = None
-    for b in reversed(range(n_batches)):
-        result = upsert_dimension(spark, dim_path, batched.where(F.col("batch") == b).drop("batch"),
-                                  key)
-    return result
-
-
-def upsert_user_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          n_batches: int = 3) -> DataFrame:
-    """Keyed user dimension (latest line per user) built by merging batches of lines."""
-    out = out_dir.rstrip("/") if out_dir else fresh_state_path(spark, "upsert_user_dimension")
-    users = tables.read_users(spark, data_dir)
-    rows = users.select("user_id", "line_no", "review_count", "average_stars",
-                        loading.elite_years("elite").alias("elite_years"))
-    return _merge_in_batches(spark, rows, f"{out}/users", "user_id", n_batches).select(
-        "user_id", "line_no", "review_count", "average_stars", "elite_years")
-
-
-def upsert_business_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              n_batches: int = 3) -> DataFrame:
-    """Keyed business dimension (latest line per business) built by merging batches of lines."""
-    out = out_dir.rstrip("/") if out_dir else fresh_state_path(spark, "upsert_business_dimension")
-    rows = tables.read_businesses(spark, data_dir).select(
-        "business_id", "line_no", "stars", "review_count", "latitude", "longitude", "is_open")
-    return _merge_in_batches(spark, rows, f"{out}/businesses", "business_id", n_batches).select(
-        "business_id", "line_no", "stars", "review_count", "latitude", "longitude", "is_open")
