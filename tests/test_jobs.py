@@ -92,6 +92,11 @@ def test_resumable_fit_continues_after_a_stop(spark, small_dir):
     assert all(math.isfinite(x) for x in rmses) and rmses[-1] < rmses[0]
     trees = sorted(os.listdir(os.path.join(local_fs_path(state), "boost", "trees")))
     assert len(trees) == 6
+    # scoring the training rows with the committed trees reproduces the fit's predictions
+    scored = mdl.score_in_rounds(spark, f"{state}/boost", training, feat.FEATURE_COLUMNS, settings,
+                                 ["label"], checkpoint_every=4)
+    rmse = scored.agg(F.sqrt(F.avg((F.col("model_score") - F.col("label")) ** 2))).first()[0]
+    assert rmse == pytest.approx(rmses[-1], rel=1e-12)
 
 
 def test_cf_plan_has_no_python_or_cartesian_steps(spark, small_dir):
