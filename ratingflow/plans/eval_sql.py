@@ -83,3 +83,25 @@ errs AS (
 grid AS (SELECT k, sqrt(avg(e * e)) AS rmse FROM errs GROUP BY k)
 SELECT k, rmse, k = (SELECT arg_min(k, (rmse, k)) FROM grid) AS best FROM grid
 """
+
+CF_RMSE_BY_USER_ACTIVITY_SQL = "WITH " + CF_CTES + """,
+udeg AS (SELECT user_id, count(*) AS cells FROM matrix GROUP BY user_id),
+names AS (
+  SELECT * FROM (VALUES ('0', 0), ('1-4', 1), ('5-15', 5), ('16-50', 16), ('51+', 51))
+    t(activity, min_cells)
+),
+bucketed AS (
+  SELECT CASE WHEN coalesce(d.cells, 0) >= 51 THEN '51+'
+              WHEN coalesce(d.cells, 0) >= 16 THEN '16-50'
+              WHEN coalesce(d.cells, 0) >= 5 THEN '5-15'
+              WHEN coalesce(d.cells, 0) >= 1 THEN '1-4'
+              ELSE '0' END AS activity,
+         l.cf_score - l.truth AS err
+  FROM line_scores l LEFT JOIN udeg d ON d.user_id = l.user_id
+  WHERE l.truth IS NOT NULL
+),
+agg AS (SELECT activity, count(*) AS n, sqrt(avg(err * err)) AS rmse FROM bucketed GROUP BY activity)
+SELECT n.activity, CAST(n.min_cells AS BIGINT) AS min_cells, CAST(coalesce(a.n, 0) AS BIGINT) AS n,
+       a.rmse
+FROM names n LEFT JOIN agg a ON a.activity = n.activity
+"""
