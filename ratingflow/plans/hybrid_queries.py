@@ -51,11 +51,15 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ["line_no", "user_id", "business_id"])
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 features and the label of every valid ratings row, repeats included."""
+def training_features(spark: SparkSession, data_dir: str, leave_self_out: bool = False) -> DataFrame:
+    """The 27 features and the label of every valid ratings row, repeats included.
+
+    With ``leave_self_out`` a row's CF score is computed without its own cell
+    among the neighbours, so the feature does not contain the label.
+    """
     valid = valid_ratings(spark, data_dir)
     model = cf.CfModel.from_valid(valid)
-    scores = cf.training_scores(model)
+    scores = cf.training_scores(model, exclude_self=leave_self_out)
     rows = valid.select("line_no", "user_id", "business_id", F.col("rating").alias("label"))
     user_side, business_side = side_tables(spark, data_dir)
     return feat.assemble_features(rows, user_side, business_side, scores,
@@ -79,29 +83,32 @@ def _fingerprint(spark: SparkSession, data_dir: str, payload: dict) -> str:
 
 
 def build_training_features(spark: SparkSession, data_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, leave_self_out: bool = False) -> DataFrame:
     """Write the training feature table and return it as read back from storage.
 
     The learner passes over this table many times; reading it from storage
     means none of them recomputes the CF scores or the side-table joins.
     """
     out = out_dir or fresh_state_path(spark, "training_features")
-    training_features(spark, data_dir).write.mode("overwrite").parquet(out)
+    training_features(spark, data_dir, leave_self_out).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def fitted_model(spark: SparkSession, data_dir: str, settings: mdl.BoostSettings | None = None,
-                 columns: list[str] | None = None) -> PipelineModel:
+                 columns: list[str] | None = None, leave_self_out: bool = False) -> PipelineModel:
     """Train the rating model for ``data_dir`` or load the one saved for the same inputs."""
     settings = settings or mdl.BoostSettings()
     columns = list(columns or feat.FEATURE_COLUMNS)
-    key = _fingerprint(spark, data_dir, {"settings": settings.as_dict(), "columns": columns})
+    payload = {"settings": settings.as_dict(), "columns": columns}
+    if leave_self_out:
+        payload["leave_self_out"] = True
+    key = _fingerprint(spark, data_dir, payload)
     model_path = state_path(spark, "models", key)
     done = f"{model_path}/_COMPLETE"
     if path_exists(spark, done):
         return PipelineModel.load(f"{model_path}/model")
     features_path = state_path(spark, "features", key)
-    training = build_training_features(spark, data_dir, features_path)
+    training = build_training_features(spark, data_dir, features_path, leave_self_out)
     model = mdl.fit_rating_model(training, columns, settings)
     model.write().overwrite().save(f"{model_path}/model")
     write_marker(spark, done, key)
@@ -135,9 +142,9 @@ def in_sample_model_scores(spark: SparkSession, data_dir: str,
 
 def hybrid_predictions(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
                        settings: mdl.BoostSettings | None = None,
-                       alpha: float = ALPHA) -> DataFrame:
+                       alpha: float = ALPHA, leave_self_out: bool = False) -> DataFrame:
     """line_no, user_id, business_id, cf_score, model_score and the blended prediction."""
-    model = fitted_model(spark, data_dir, settings, columns)
+    model = fitted_model(spark, data_dir, settings, columns, leave_self_out)
     scored = model.transform(request_features(spark, data_dir))
     return scored.select(
         "line_no", "user_id", "business_id", "cf_score", mdl.PREDICTION_COL,
@@ -203,6 +210,20 @@ def hybrid_without_cf_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("line_no", "user_id", "business_id", "prediction")
 
 
+def leave_self_out_hybrid(spark: SparkSession, data_dir: str,
+                          settings: mdl.BoostSettings | None = None) -> DataFrame:
+    """The hybrid with a model trained on leave-self-out CF scores.
+
+    Training rows get the CF score of their cell computed without the cell
+    itself among its neighbours, which is how a request's score is computed
+    (a request's own rating is never in the matrix). The model therefore learns
+    how far to trust CF from scores like the ones it is applied to. All 27
+    features are kept and the blend is unchanged.
+    """
+    predictions = hybrid_predictions(spark, data_dir, settings=settings, leave_self_out=True)
+    return predictions.select("line_no", "user_id", "business_id", "prediction")
+
+
 def train_rating_model_checkpointed(spark: SparkSession, data_dir: str,
                                     state_dir: str | None = None,
                                     settings: mdl.BoostSettings | None = None,

@@ -116,3 +116,14 @@ def test_scan_prunes_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line_no" in plan or "ReadSchema" in plan
     assert "text" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_leave_self_out_hybrid_beats_global_mean(spark, medium_dir):
+    predictions = hybrid_queries.leave_self_out_hybrid(spark, medium_dir, SMALL)
+    lines = request_lines(spark, medium_dir)
+    assert predictions.count() == lines.count()
+    truth = lines.where("labelled").select("line_no", "truth")
+    rmse = predictions.join(truth, "line_no").agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("truth")) ** 2))).first()[0]
+    baseline = eval_queries.global_mean_baseline_rmse(spark, medium_dir).first()
+    assert rmse < baseline["rmse"]
