@@ -224,6 +224,76 @@ def leave_self_out_hybrid(spark: SparkSession, data_dir: str,
     return predictions.select("line_no", "user_id", "business_id", "prediction")
 
 
+def holdout_split(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training rows, held-out cells) of the valid ratings.
+
+    Every user who rated at least two businesses gives up the business of
+    their latest valid line: all of that cell's lines leave the training rows,
+    and the cell's current rating (its latest line) becomes the truth. Users
+    stay warm, so the split measures neighbours and the model rather than the
+    cold-start fallbacks. One aggregate per user and one anti join.
+    """
+    per_user = valid.groupBy("user_id").agg(
+        F.max_by("business_id", "line_no").alias("business_id"),
+        F.count_distinct("business_id").alias("_n_businesses"))
+    held = per_user.where(F.col("_n_businesses") >= 2).select("user_id", "business_id")
+    truth = (valid.join(held, ["user_id", "business_id"])
+             .groupBy("user_id", "business_id")
+             .agg(F.max_by("rating", "line_no").alias("truth")))
+    training = valid.join(held, ["user_id", "business_id"], "left_anti")
+    return training, truth
+
+
+def holdout_hybrid_rmse(spark: SparkSession, data_dir: str,
+                        settings: mdl.BoostSettings | None = None, alpha: float = ALPHA,
+                        out_dir: str | None = None) -> DataFrame:
+    """RMSE of each predictor on held-out latest ratings, trained without them.
+
+    The request file's truth is scored by a model that has seen the same users'
+    other lines, and the CF feature of every training row contains its own
+    label. Here CF, the model and the blend are all built from the training
+    rows of ``holdout_split`` alone and scored on the held-out cells, so no
+    label reaches its own prediction. Rows: 'global_mean' (mean training
+    rating), 'cf', 'model' and 'hybrid' (``alpha * cf + (1 - alpha) * model``),
+    each with the number of held-out cells and the RMSE.
+    """
+    settings = settings or mdl.BoostSettings()
+    out = out_dir.rstrip("/") if out_dir else fresh_state_path(spark, "holdout_hybrid_rmse")
+    training, truth = holdout_split(valid_ratings(spark, data_dir))
+    training.write.mode("overwrite").parquet(f"{out}/training_rows")
+    training = spark.read.parquet(f"{out}/training_rows")
+    model_cf = cf.CfModel.from_valid(training)
+    user_side, business_side = side_tables(spark, data_dir)
+    rows = training.select("line_no", "user_id", "business_id", F.col("rating").alias("label"))
+    train_features = feat.assemble_features(rows, user_side, business_side,
+                                            cf.training_scores(model_cf),
+                                            ["line_no", "user_id", "business_id", "label"])
+    train_features.write.mode("overwrite").parquet(f"{out}/training_features")
+    booster = mdl.fit_rating_model(spark.read.parquet(f"{out}/training_features"),
+                                   feat.FEATURE_COLUMNS, settings)
+    pairs = truth.select("user_id", "business_id")
+    test_features = feat.assemble_features(truth, user_side, business_side,
+                                           cf.pair_scores(model_cf, pairs),
+                                           ["user_id", "business_id", "truth"])
+    scored = booster.transform(test_features).select(
+        "truth", "cf_score", F.col(mdl.PREDICTION_COL).alias("model_score"))
+    global_mean = training.agg(F.avg("rating")).scalar()
+    scored = scored.select(
+        "truth",
+        global_mean.alias("global_mean"),
+        F.col("cf_score").alias("cf"),
+        F.col("model_score").alias("model"),
+        metrics.blend(F.col("cf_score"), F.col("model_score"), alpha).alias("hybrid"))
+    predictors = ["global_mean", "cf", "model", "hybrid"]
+    sums = scored.agg(F.count(F.lit(1)).alias("n"), *[
+        F.avg((F.col(p) - F.col("truth")) * (F.col(p) - F.col("truth"))).alias(p)
+        for p in predictors])
+    return sums.select(F.explode(F.array(*[
+        F.struct(F.lit(p).alias("predictor"), F.col("n").cast("bigint").alias("n"),
+                 F.sqrt(F.col(p)).alias("rmse"))
+        for p in predictors])).alias("r")).select("r.*")
+
+
 def train_rating_model_checkpointed(spark: SparkSession, data_dir: str,
                                     state_dir: str | None = None,
                                     settings: mdl.BoostSettings | None = None,

@@ -7,15 +7,17 @@ import glob
 import math
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.operators import features as feat
 from ratingflow.operators import model as mdl
 from ratingflow.plans import cf_queries, eval_queries, hybrid_queries, maintenance_queries
-from ratingflow.plans.inputs import request_lines
+from ratingflow.plans.inputs import request_lines, valid_ratings
 from ratingflow.plans.maintenance_sql import WRITE_PREDICTIONS_CSV_SQL
 from ratingflow.session import fresh_state_path, local_fs_path
+from ratingflow.sources import tables
 from ratingflow.sources.predictions import HEADER
 
 from conftest import assert_same_rows, duck_query
@@ -127,3 +129,33 @@ def test_leave_self_out_hybrid_beats_global_mean(spark, medium_dir):
         F.sqrt(F.avg((F.col("prediction") - F.col("truth")) ** 2))).first()[0]
     baseline = eval_queries.global_mean_baseline_rmse(spark, medium_dir).first()
     assert rmse < baseline["rmse"]
+
+
+def test_holdout_split_keeps_users_warm_and_labels_out(spark, medium_dir):
+    training, truth = hybrid_queries.holdout_split(valid_ratings(spark, medium_dir))
+    ratings = tables.table_path(medium_dir, "ratings")
+    want = duckdb.sql(f"""
+        WITH v AS (
+          SELECT line_no, user_id, business_id, TRY_CAST(trim(stars) AS DOUBLE) AS rating
+          FROM read_parquet('{ratings}')
+          WHERE NOT (user_id = 'user_id' AND business_id = 'business_id' AND stars = 'stars')
+            AND TRY_CAST(trim(stars) AS DOUBLE) BETWEEN 1 AND 5),
+        u AS (SELECT user_id, arg_max(business_id, line_no) AS business_id,
+                     count(DISTINCT business_id) AS nb FROM v GROUP BY user_id)
+        SELECT u.user_id, u.business_id, arg_max(v.rating, v.line_no) AS truth
+        FROM u JOIN v USING (user_id, business_id) WHERE u.nb >= 2
+        GROUP BY u.user_id, u.business_id""").df()
+    assert_same_rows(truth.select("user_id", "business_id", "truth"), want)
+    held = {(r.user_id, r.business_id) for r in want.itertuples()}
+    train_rows = training.select("user_id", "business_id").collect()
+    assert not any((r["user_id"], r["business_id"]) in held for r in train_rows)
+    assert {u for u, _ in held} <= {r["user_id"] for r in train_rows}
+
+
+def test_holdout_hybrid_rmse_beats_global_mean(spark, medium_dir):
+    report = {r["predictor"]: r for r in
+              hybrid_queries.holdout_hybrid_rmse(spark, medium_dir, SMALL).collect()}
+    assert list(report) == ["global_mean", "cf", "model", "hybrid"]
+    assert len({r["n"] for r in report.values()}) == 1 and report["cf"]["n"] > 0
+    assert all(math.isfinite(r["rmse"]) for r in report.values())
+    assert report["hybrid"]["rmse"] < report["global_mean"]["rmse"]
