@@ -159,3 +159,15 @@ def test_holdout_hybrid_rmse_beats_global_mean(spark, medium_dir):
     assert len({r["n"] for r in report.values()}) == 1 and report["cf"]["n"] > 0
     assert all(math.isfinite(r["rmse"]) for r in report.values())
     assert report["hybrid"]["rmse"] < report["global_mean"]["rmse"]
+
+
+def test_model_scores_are_finite_and_beat_global_mean(spark, medium_dir):
+    scored = hybrid_queries.score_rating_model(spark, medium_dir, SMALL)
+    lines = request_lines(spark, medium_dir)
+    assert scored.count() == lines.count()
+    assert scored.where(F.isnan("model_score") | F.col("model_score").isNull()).count() == 0
+    truth = lines.where("labelled").select("line_no", "truth")
+    rmse = scored.join(truth, "line_no").agg(
+        F.sqrt(F.avg((F.col("model_score") - F.col("truth")) ** 2))).first()[0]
+    baseline = eval_queries.global_mean_baseline_rmse(spark, medium_dir).first()
+    assert rmse < baseline["rmse"]
