@@ -83,6 +83,36 @@ def co_rater_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "tier", F.col("n_candidates").cast("bigint"))
 
 
+NEIGHBOR_TIERS = ("self", "0", "1", "2", "3+")
+
+
+def kept_neighbor_tiers(spark: SparkSession, data_dir: str, k: int = nb.DEFAULT_K) -> DataFrame:
+    """Neighbours kept in the top k of the warm request pairs, by similarity tier.
+
+    Tiers: 'self' (the target itself), then the number of common raters of the
+    pair: '0', '1' (both weighed by the gap of the business means), '2' and
+    '3+' (Pearson). With a sparse matrix most kept neighbours share no rater
+    with the target, so the score leans on business means rather than on
+    co-ratings; this shows by how much. Five rows always: n_kept, its share of
+    all kept neighbours and the mean kept weight (NULL when none).
+    """
+    model = cf_model(spark, data_dir)
+    kept = nb.rank_neighbors(cf.weighted_candidates(model, request_lines(spark, data_dir)), k)
+    n = F.col("n_common")
+    tier = (F.when(F.col("neighbor_id") == F.col("business_id"), F.lit("self"))
+            .when(n >= 3, F.lit("3+")).otherwise(n.cast("string")))
+    per_tier = kept.groupBy(tier.alias("tier")).agg(
+        F.count(F.lit(1)).alias("n_kept"), F.avg("weight").alias("mean_weight"))
+    total = kept.agg(F.count(F.lit(1))).scalar()
+    names = spark.range(1).select(
+        F.explode(F.array(*[F.lit(t) for t in NEIGHBOR_TIERS])).alias("tier"))
+    n_kept = F.coalesce(F.col("n_kept"), F.lit(0)).cast("bigint")
+    return names.join(per_tier, "tier", "left").select(
+        "tier", n_kept.alias("n_kept"),
+        F.try_divide(n_kept.cast("double"), total.cast("double")).alias("share"),
+        "mean_weight")
+
+
 def all_pairs_business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of every pair of distinct businesses sharing at least one rater."""
     model = cf_model(spark, data_dir)

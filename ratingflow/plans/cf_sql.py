@@ -157,6 +157,24 @@ SELECT n.tier, CAST(count(t.tier) AS BIGINT) AS n_candidates
 FROM names n LEFT JOIN tiers t ON t.tier = n.tier GROUP BY n.tier
 """
 
+KEPT_NEIGHBOR_TIERS_SQL = "WITH " + CF_CTES + """,
+kept AS (
+  SELECT CASE WHEN neighbor_id = business_id THEN 'self'
+              WHEN n_common >= 3 THEN '3+'
+              ELSE CAST(n_common AS VARCHAR) END AS tier,
+         weight
+  FROM ranked WHERE rank <= 15
+),
+names AS (SELECT unnest(['self', '0', '1', '2', '3+']) AS tier),
+agg AS (SELECT tier, count(*) AS n, avg(weight) AS mean_weight FROM kept GROUP BY tier),
+total AS (SELECT count(*) AS t FROM kept)
+SELECT n.tier, CAST(coalesce(a.n, 0) AS BIGINT) AS n_kept,
+       CASE WHEN total.t = 0 THEN NULL
+            ELSE CAST(coalesce(a.n, 0) AS DOUBLE) / total.t END AS share,
+       a.mean_weight
+FROM names n CROSS JOIN total LEFT JOIN agg a ON a.tier = n.tier
+"""
+
 # Every co-rated pair over the whole matrix, and per-cell training scores.
 ALL_PAIRS_CTES = BASE_CTES + """,
 all_co AS (
