@@ -88,19 +88,33 @@ def training_scores(model: CfModel, k: int = nb.DEFAULT_K, exclude_self: bool =
                     chunk: int = sim.DEFAULT_SALT_CHUNK) -> DataFrame:
     """CF score of every matrix cell (user, business) against the user's other cells.
 
-    The candidates of a cell are all cells of the same user, so they come from
-    the salted self-join of the matrix; every such pair shares that user as a
-    co-rater, so its weight is in the all-pairs similarity table. With
-    ``exclude_self`` the target is not its own neighbour (leave-self-out).
+    The candidates of a cell are all cells of the same user. One salted
+    self-join of the matrix gives each co-rating (user, a, b, rating_a,
+    rating_b) once; the rows are summed into the pair weights and then joined
+    back to them, and each row yields both candidates it stands for: b as a
+    neighbour of (user, a) and a as a neighbour of (user, b). So the
+    quadratic self-join runs once, not once for the weights and again for the
+    candidates. The target's own cell is added with its self-weight unless
+    ``exclude_self`` (leave-self-out).
     """
-    pairs_all = sim.all_pairs_similarity(model.matrix, model.business_means, model.scale, chunk)
-    cand = sim.salted_user_self_join(model.matrix, chunk, ordered=True).select(
+    co = sim.all_co_rated_pairs(model.matrix, chunk)
+    weights = sim.weigh_sums(sim.pair_sums(co), model.business_means, model.scale)
+    joined = co.join(weights.select("business_a", "business_b", "weight"),
+                     ["business_a", "business_b"])
+    cand = joined.select(
         "user_id", F.col("business_a").alias("business_id"),
-        F.col("business_b").alias("neighbor_id"), F.col("rating_b").alias("rating"))
-    if exclude_self:
-        cand = cand.where(F.col("business_id") != F.col("neighbor_id"))
-    weighted = nb.attach_weights(cand, pairs_all, model.degrees)
-    scores = nb.score_ranked(nb.rank_neighbors(weighted, k), model.default)
+        F.col("business_b").alias("neighbor_id"), F.col("rating_b").alias("rating"), "weight",
+    ).unionByName(joined.select(
+        "user_id", F.col("business_b").alias("business_id"),
+        F.col("business_a").alias("neighbor_id"), F.col("rating_a").alias("rating"), "weight"))
+    if not exclude_self:
+        own = model.matrix.join(
+            sim.self_weights(model.degrees).select(
+                F.col("business_a").alias("business_id"), "weight"), "business_id")
+        cand = cand.unionByName(own.select(
+            "user_id", "business_id", F.col("business_id").alias("neighbor_id"), "rating",
+            "weight"))
+    scores = nb.score_ranked(nb.rank_neighbors(cand, k), model.default)
     cells = model.matrix.select("user_id", "business_id")
     # A user whose only cell is the target has no candidate when it is excluded.
     return cells.join(scores, ["user_id", "business_id"], "left").select(

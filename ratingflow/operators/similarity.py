@@ -191,7 +191,11 @@ def similarity_for_pairs(pairs: DataFrame, matrix: DataFrame, means: DataFrame,
 def all_pairs_similarity(matrix: DataFrame, means: DataFrame, scale: float = SCALE,
                          chunk: int = DEFAULT_SALT_CHUNK) -> DataFrame:
     """Weight of every unordered pair of distinct businesses with a common rater."""
-    sums = pair_sums(all_co_rated_pairs(matrix, chunk))
+    return weigh_sums(pair_sums(all_co_rated_pairs(matrix, chunk)), means, scale)
+
+
+def weigh_sums(sums: DataFrame, means: DataFrame, scale: float = SCALE) -> DataFrame:
+    """(business_a, business_b, n_common, weight) from the seven sums of co-rated pairs."""
     mean_a = means.select(F.col("business_id").alias("business_a"),
                           F.col("mean_rating").alias("_mu_a"))
     mean_b = means.select(F.col("business_id").alias("business_b"),
