@@ -25,7 +25,7 @@ from ratingflow.operators import loading
 from ratingflow.operators import metrics
 from ratingflow.operators import model as mdl
 from ratingflow.plans.inputs import request_lines, valid_ratings
-from ratingflow.session import fresh_state_path, path_exists, state_path, write_marker
+from ratingflow.session import fresh_state_path, read_marker, state_path, write_marker
 from ratingflow.sources import tables
 from ratingflow.sources.predictions import write_predictions_csv
 
@@ -105,7 +105,7 @@ def fitted_model(spark: SparkSession, data_dir: str, settings: mdl.BoostSettings
     key = _fingerprint(spark, data_dir, payload)
     model_path = state_path(spark, "models", key)
     done = f"{model_path}/_COMPLETE"
-    if path_exists(spark, done):
+    if read_marker(spark, done) is not None:
         return PipelineModel.load(f"{model_path}/model")
     features_path = state_path(spark, "features", key)
     training = build_training_features(spark, data_dir, features_path, leave_self_out)

@@ -94,7 +94,7 @@ def resumable_cf_scoring(spark: SparkSession, data_dir: str, out_dir: str, n_chu
     done_now = 0
     for chunk in range(n_chunks):
         marker = f"{out}/committed/chunk={chunk}"
-        if path_exists(spark, marker):
+        if read_marker(spark, marker) is not None:
             continue
         if max_chunks is not None and done_now >= max_chunks:
             break
@@ -106,7 +106,8 @@ def resumable_cf_scoring(spark: SparkSession, data_dir: str, out_dir: str, n_chu
     if not path_exists(spark, f"{out}/chunks"):
         return spark.createDataFrame([], "line_no BIGINT, user_id STRING, business_id STRING, "
                                          "cf_score DOUBLE")
-    committed = [c for c in range(n_chunks) if path_exists(spark, f"{out}/committed/chunk={c}")]
+    committed = [c for c in range(n_chunks)
+                 if read_marker(spark, f"{out}/committed/chunk={c}") is not None]
     return spark.read.parquet(f"{out}/chunks").where(F.col("chunk").isin(committed)).select(
         "line_no", "user_id", "business_id", "cf_score")
 

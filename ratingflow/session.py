@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -115,26 +116,36 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file atomically (create a temp file, then rename)."""
+    """Record ``text`` as the newest entry of the marker folder ``path``.
+
+    Each write creates a new entry under a hidden temporary name and renames
+    it into place, so a reader never sees a partial entry. Nothing is deleted:
+    entries from earlier writes (and earlier runs) stay, and the newest wins.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    tmp = jvm.org.apache.hadoop.fs.Path(folder, f".tmp-{name}")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(folder, name)):
+        raise OSError(f"could not commit marker entry {name} under {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The newest committed entry of the marker folder ``path``, or None if there is none."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(folder))
+    entries = [n for n in names if not n.startswith(".")]
+    if not entries:
         return None
-    stream = fs.open(hpath)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, entries[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []
     line = reader.readLine()
