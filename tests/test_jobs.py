@@ -104,7 +104,9 @@ def test_resumable_fit_continues_after_a_stop(spark, small_dir):
 def test_cf_plan_has_no_python_or_cartesian_steps(spark, small_dir):
     plans = []
     for query in (cf_queries.predict_item_cf, cf_queries.training_cf_scores,
-                  cf_queries.all_pairs_business_similarity, hybrid_queries.build_request_features):
+                  cf_queries.cf_without_self_neighbor, cf_queries.all_pairs_business_similarity,
+                  cf_queries.kept_neighbor_tiers, cf_queries.top_n_recommendations,
+                  eval_queries.cf_rmse_by_user_activity, hybrid_queries.build_request_features):
         df = query(spark, small_dir)
         plans.append(df._jdf.queryExecution().executedPlan().toString())
     for plan in plans:
