@@ -21,7 +21,7 @@ from .word_arrays import PUNCTUATION, mix, word_blocks
 
 #: Places of a span that count. Each mask has eight; together they stand one changed word in any eleven, and many with two.
 MASKS = ("11110110011", "11001111011", "11011011101")
-#: Bits of the table of benchmark seeds: 16 MB, whatever the benchmark's size.
+#: Bits of the table of benchmark seeds: 16 MB, whatever the benchmark's size. Each seed sets two.
 TABLE_BITS = 27
 
 
@@ -91,7 +91,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     item_table = spark.read.parquet(f"{folder}/seeds")
 
     # 64 bits to a row: the driver gets 2 ** (TABLE_BITS - 6) rows at most
-    filled = (item_table.select(F.shiftrightunsigned("seed", 64 - TABLE_BITS).alias("place"))
+    both = F.array(F.shiftrightunsigned("seed", 64 - TABLE_BITS), F.col("seed").bitwiseAND((1 << TABLE_BITS) - 1))
+    filled = (item_table.select(F.explode(both).alias("place"))
               .selectExpr("cast(place >> 6 as int) row", "shiftleft(1L, cast(place & 63 as int)) bits")
               .groupBy("row").agg(F.bit_or("bits").alias("bits"))).toPandas()
     table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
@@ -104,10 +105,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
             for block in word_blocks(batch.column(1), PUNCTUATION):
                 places, values = [], []
                 for at, value in seeds(block.text, block.hashes, masks):
-                    place = value >> np.uint64(64 - TABLE_BITS)
-                    hit = (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                    places.append(at[hit])
-                    values.append(value[hit])
+                    for place in (lambda v: v >> np.uint64(64 - TABLE_BITS), lambda v: v & np.uint64((1 << TABLE_BITS) - 1)):
+                        bit = place(value)
+                        hit = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                        at, value = at[hit], value[hit]
+                    places.append(at)
+                    values.append(value)
                 if not places or not sum(map(len, places)):
                     continue
                 places, values = np.concatenate(places), np.concatenate(values)
