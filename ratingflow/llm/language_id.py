@@ -106,7 +106,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
                 grams.append(np.unique(np.concatenate(own)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(grams, pa.list_(pa.int32()))], ["lang", "key", "grams"])
 
-    rows = (keyed.join(chosen, ["lang", "key"]).select("lang", "key", "text")
+    # the sample's keys are few whatever the input, so they go to the texts
+    rows = (keyed.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", "text")
             .mapInArrow(distinct_grams, "lang string, key long, grams array<int>").dropDuplicates(["lang", "key"])
             .toPandas().sort_values(["lang", "key"], ignore_index=True))
     languages = sorted(rows["lang"].unique())
