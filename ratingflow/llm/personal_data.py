@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_state_path
+from .tables import constant_table
 
 MARK = "\x01"  # set around spans; in the texts it is replaced beforehand
 CONTEXT = 24  # characters before a span that the context labeler reads
@@ -121,10 +122,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
             out = F.when(F.col("place") == i, F.expr(getattr(kind, condition))).otherwise(out)
         return F.coalesce(out, F.lit(False))
 
-    found = None
-    for i in range(len(KINDS)):
-        own = rows.select("row", F.lit(i).alias("place"), F.posexplode(f"kind_{i}").alias("number", "match"))
-        found = own if found is None else found.union(own)
+    own = [f"coalesce(transform(kind_{i}, (m, n) -> struct({i} place, n number, m match)), array())" for i in range(len(KINDS))]
+    matches = F.expr(f"flatten(array({', '.join(own)}))")
+    found = rows.select("row", F.explode(matches).alias("found")).select("row", "found.place", "found.number", "found.match")
     end = F.sum(F.col("gap") + F.length("span")).over(Window.partitionBy("row", "place").orderBy("number"))
     found = (found.select("row", "place", "number", "match.*").withColumn("end", end.cast("long"))
              .withColumn("start", F.col("end") - F.length("span")).withColumn("digits", F.regexp_replace("span", "[^0-9]", "")))
@@ -140,8 +140,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
     certain = F.col("place").isin([i for i, kind in enumerate(KINDS) if kind.certain]) & (F.col("format") == 1)
     if counted:
         likely = estimate(counted)
-        labelled = spark.createDataFrame(
-            [(*(float(p[f]) for f in features), label, p["count"] * weight) for p, x in zip(counted, likely) for label, weight in ((1.0, x), (0.0, 1 - x))],
+        labelled = constant_table(
+            spark, [{f: p[f] for f in features} | {"label": label, "weight": p["count"] * weight}
+                    for p, x in zip(counted, likely) for label, weight in ((1.0, x), (0.0, 1 - x))],
             ", ".join(f"`{f}` double" for f in features) + ", label double, weight double")
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(assembler.transform(labelled))
