@@ -2,8 +2,8 @@
 
 Every vector's distances to a few pivots are computed once. For a query q and a candidate x, the largest
 difference between their distances to any one pivot is a lower bound of |q - x|, and so
-(|q|^2 + |x|^2 - bound^2) / 2 is an upper bound of their inner product. Candidates are evaluated from the
-highest bound down, until the next bound is below the k-th best score found.
+(|q|^2 + |x|^2 - bound^2) / 2 is an upper bound of their inner product. The candidates with the highest bounds are
+evaluated first. Of the others, only those whose bound reaches the k-th best score found so far can matter.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from ..session import fresh_state_path
 PIVOTS = 16
 #: Queries and candidates of one task: each pair of blocks is a task of its own.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1 << 12, 1 << 14
-STEP = 1 << 10
+#: Candidates evaluated first for each query, and queries that share a matrix product.
+FIRST, TOGETHER = 1 << 8, 1 << 6
 
 
 def _matrix(rows: pd.Series, size: int) -> np.ndarray:
@@ -38,32 +39,40 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     candidates = candidates.sort_values(["id", "row"], ignore_index=True)
     size = max(queries["vector"].map(len).max(), candidates["vector"].map(len).max())
     q, x = _matrix(queries["vector"], size), _matrix(candidates["vector"], size)
-    if size * np.abs(q).max(initial=0) * np.abs(x).max(initial=0) >= 2**53:  # too large for exact floating-point sums
-        q, x = q.astype(np.int64), x.astype(np.int64)
-    q_far, x_far = np.stack(queries["far"]), np.ascontiguousarray(np.stack(candidates["far"]).T)
-    x_square = (x.astype(float) ** 2).sum(axis=1)
+    largest = size * np.abs(q).max(initial=0) * np.abs(x).max(initial=0)
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64  # sums without rounding
+    square = [(v ** 2).sum(axis=1) for v in (q, x)]
+    q, x = q.astype(exact), x.astype(exact)
+    q_far, x_far = (np.stack(t["far"]).astype(np.float32).reshape(len(t), -1).T for t in (queries, candidates))
     ids, rows = candidates["id"].to_numpy(), candidates["row"].to_numpy()
-    out = []
-    for name, row, vector, far in zip(queries["id"], queries["row"], q, q_far):
-        apart = np.abs(x_far[0] - far[0]) if len(far) else np.zeros(len(x))
-        for own, theirs in zip(far[1:], x_far[1:]):
-            np.maximum(apart, np.abs(theirs - own), out=apart)
-        square = float((vector.astype(float) ** 2).sum())
-        highest = (square + x_square - np.maximum(apart - 1e-6 * (1 + apart), 0) ** 2) / 2 + 1e-6 * (1 + square)
-        left, best, scores = np.flatnonzero(rows != row), np.empty(0, np.int64), np.empty(0, q.dtype)
-        while len(left):
-            if len(left) > STEP:
-                cut = np.argpartition(-highest[left], STEP)
-                now, left = left[cut[:STEP]], left[cut[STEP:]]
-            else:
-                now, left = left, left[:0]
-            best, scores = np.append(best, now), np.append(scores, x[now] @ vector)
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                left = left[highest[left] >= scores[-1]]
-        out.append(pd.DataFrame({"query": name, "query_row": row, "id": ids[best], "row": rows[best], "score": scores.astype(np.int64)}))
-    return pd.concat([empty, *out])
+    out = [empty]
+    for i in range(0, len(q), TOGETHER):
+        now = slice(i, i + TOGETHER)
+        apart = np.zeros((len(q[now]), len(x)), dtype=np.float32)
+        for own, theirs in zip(q_far[:, now], x_far):
+            np.maximum(apart, np.abs(theirs - own[:, None]), out=apart)
+        apart = np.maximum(apart * (1 - 1e-5) - 1e-3, 0)  # distances are rounded
+        highest = (square[0][now, None] + square[1] - apart ** 2) / 2
+        itself = queries["row"].to_numpy()[now, None] == rows
+        highest[itself] = -np.inf
+        enough = np.full(len(apart), -np.inf)
+        if len(x) > FIRST > k:
+            for j, bounds in enumerate(highest):
+                first = np.argpartition(-bounds, FIRST)[:FIRST]
+                scores = np.where(itself[j, first], -np.inf, x[first] @ q[i + j])
+                enough[j] = np.partition(scores, -k)[-k]
+        open_ones = (highest >= enough[:, None]) & ~itself
+        left = np.flatnonzero(open_ones.any(axis=0))
+        product = q[now] @ x[left].T
+        for j, scores in enumerate(product):
+            mine = np.flatnonzero(open_ones[j, left])
+            if len(mine) > k:
+                mine = mine[scores[mine] >= np.partition(scores[mine], -k)[-k]]
+            mine = mine[np.lexsort((mine, -scores[mine]))[:k]]
+            best = left[mine]
+            out.append(pd.DataFrame({"query": queries["id"].iat[i + j], "query_row": queries["row"].iat[i + j], "id": ids[best], "row": rows[best],
+                                     "score": scores[mine].astype(np.int64)}))
+    return pd.concat(out)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
