@@ -42,7 +42,8 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int, similarity: floa
 
     ``shift`` is the document's place of the benchmark text's first word. A stretch begins and ends with an equal word.
     """
-    low, high = max(0, -shift), min(len(item), len(doc) - shift)
+    low = max(0, -shift)
+    high = max(low, min(len(item), len(doc) - shift))
     equal = np.flatnonzero(item[low:high] == doc[low + shift:high + shift])
     if not len(equal):
         return 0, 0, 0

@@ -63,7 +63,8 @@ def pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
 def _summed(keys: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct keys, sorted by the first, then the second; and the sum of their counts."""
     order = np.lexsort(keys[::-1])
-    keys = [k[order] for k in keys]
+    for i, key in enumerate(keys):
+        keys[i] = key[order]  # in place: the unsorted arrays are large
     new = np.ones(len(order), dtype=bool)
     new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
     heads = np.flatnonzero(new)
@@ -184,8 +185,8 @@ def train(texts: DataFrame, folder: str, text: str = "text") -> BigramModel:
 
         def hand_on() -> pa.RecordBatch:
             keys = [np.concatenate(x) for x in zip(*held)]
-            (before, token), counts = _summed(keys, np.ones(len(keys[0]), dtype=np.uint32))
             held.clear()
+            (before, token), counts = _summed(keys, np.ones(len(keys[0]), dtype=np.uint32))
             limits = _bucket_limits(before, buckets)
             return _part_batches([(b, _pack(before[i:j], token[i:j], counts[i:j].astype(np.uint32)), 0, 0, 0, 0)
                                   for b, (i, j) in enumerate(zip(limits, limits[1:])) if i < j])

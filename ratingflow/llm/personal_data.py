@@ -62,7 +62,7 @@ KINDS = (
          r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'"),
     Kind("login", r"""(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}"?[A-Za-z0-9_/+-]{8,200}+"?+""",
          "span rlike '[0-9]'", "span rlike '(?i)^(password|passwd|pwd|token|secret|api)'", r"before rlike '(login|user|account|key)\\W*(\\w+\\W+)?$'", False),
-    Kind("local_phone", r"(?<![0-9+)(. -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
+    Kind("local_phone", r"(?<![0-9+)(.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
          "length(digits) = 10", "digits rlike '^[2-9][0-9]{2}[2-9]'", r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'", False),
     Kind("social_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          "not span rlike '^(000|666|9)|-00-|-0000$'", "not digits rlike '^(123456789|078051120)$'", r"before rlike '(ssn|social|security|insurance)\\W*(\\w+\\W+)?$'", False),

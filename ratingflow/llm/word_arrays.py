@@ -46,7 +46,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power_table(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``size``, kept for the next call."""
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         table = np.full(max(size, BLOCK_BYTES), base, dtype=np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table)
