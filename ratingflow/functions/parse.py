@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # The header line of the ratings and requests exports, as column values.
 HEADER_VALUES = {"user_id": "user_id", "business_id": "business_id", "stars": "stars"}
 
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 STAR_MIN = 1.0
 STAR_MAX = 5.0
 
@@ -34,8 +36,12 @@ def is_header_copy(user="user_id", business="business_id", stars="stars") -> Col
 
 
 def parse_number(text) -> Column:
-    """Text trimmed of spaces and read as a double; NULL when it is not a number."""
-    return F.trim(_col(text).cast("string")).try_cast("double")
+    """Text trimmed of spaces and read as a double; NULL when it is not a decimal number.
+
+    A cast alone would also take ``4d``, ``5F``, ``0x1p1`` and ``NaN``.
+    """
+    trimmed = F.trim(_col(text).cast("string"))
+    return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
 
 
 def parse_stars(text) -> Column:

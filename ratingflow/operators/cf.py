@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratingflow.operators import matrix as mx
 from ratingflow.operators import neighbors as nb
 from ratingflow.operators import similarity as sim
+from ratingflow.session import fresh_state_path
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,17 @@ class CfModel:
 
     @staticmethod
     def from_valid(valid: DataFrame) -> "CfModel":
-        matrix = mx.utility_matrix(valid)
-        return CfModel(matrix=matrix, business_means=mx.business_means(valid),
-                       user_means=mx.user_means(valid), degrees=mx.business_degrees(matrix))
+        """Reduce the rating rows to one table of cells, and derive the rest from it.
+
+        The table is written to the shared folder, so jobs that need the matrix, the
+        means and the degrees scan and shuffle the ratings once.
+        """
+        path = fresh_state_path(valid.sparkSession, "rating_cells")
+        mx.rating_cells(valid).write.parquet(path)
+        cells = valid.sparkSession.read.parquet(path)
+        matrix = cells.select("user_id", "business_id", "rating", "n_rows")
+        return CfModel(matrix=matrix, business_means=mx.cell_means(cells, "business_id"),
+                       user_means=mx.cell_means(cells, "user_id"), degrees=mx.business_degrees(matrix))
 
     @staticmethod
     def from_matrix(matrix: DataFrame) -> "CfModel":
@@ -66,11 +75,22 @@ def weighted_candidates(model: CfModel, lines: DataFrame) -> DataFrame:
     return nb.attach_weights(candidates, weights, model.degrees)
 
 
-def pair_scores(model: CfModel, lines: DataFrame, k: int = nb.DEFAULT_K) -> DataFrame:
-    """CF score and route for each distinct (user, business) of ``lines``."""
+def pair_scores(model: CfModel, lines: DataFrame, k: int = nb.DEFAULT_K,
+                exclude_self: bool = False, known: DataFrame | None = None) -> DataFrame:
+    """CF score and route for each distinct (user, business) of ``lines``.
+
+    With ``exclude_self`` a business that the user has rated is no neighbour of
+    itself. ``known`` may hold the weights of all co-rated pairs; then only the
+    gap of the means is left to compute, for pairs without a common rater.
+    """
     routed = routed_pairs(model, lines)
     candidates = warm_candidates(model, routed)
-    weights = requested_similarity(model, candidates)
+    if exclude_self:
+        candidates = candidates.where(F.col("neighbor_id") != F.col("business_id"))
+    if known is None:
+        weights = requested_similarity(model, candidates)
+    else:
+        weights = sim.fill_gap_weights(nb.requested_pairs(candidates), known, model.business_means, model.scale)
     weighted = nb.attach_weights(candidates, weights, model.degrees)
     warm_scores = nb.score_ranked(nb.rank_neighbors(weighted, k), model.default)
     return routed.join(warm_scores, ["user_id", "business_id"], "left").select(

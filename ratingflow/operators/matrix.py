@@ -11,6 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def rating_cells(valid: DataFrame) -> DataFrame:
+    """The utility matrix with each cell's ``rating_sum`` over all its valid lines.
+
+    Means and degrees follow from it, so the lines themselves are read once.
+    """
+    return valid.groupBy("user_id", "business_id").agg(
+        F.max_by("rating", "line_no").alias("rating"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("rating").alias("rating_sum"),
+    )
+
+
+def cell_means(cells: DataFrame, key: str) -> DataFrame:
+    """Mean rating by ``key`` over all valid rows, from ``rating_cells``."""
+    return cells.groupBy(key).agg(
+        (F.sum("rating_sum") / F.sum("n_rows")).alias("mean_rating"), F.sum("n_rows").alias("n_rows"))
+
+
 def utility_matrix(valid: DataFrame) -> DataFrame:
     """One rating per (user, business) cell: the cell's valid line with the highest
     line_no wins. ``n_rows`` counts the cell's valid lines."""

@@ -107,8 +107,3 @@ def score_ranked(ranked: DataFrame, default: float = DEFAULT_SCORE) -> DataFrame
     )
     score = F.when(F.col("_den") == 0, F.lit(default)).otherwise(F.col("_num") / F.col("_den"))
     return agg.select("user_id", "business_id", score.alias("cf_score"))
-
-
-def score_lines(lines: DataFrame, routed_scores: DataFrame) -> DataFrame:
-    """Give every request line the score of its (user, business) pair."""
-    return lines.join(routed_scores, ["user_id", "business_id"], "left")

@@ -10,7 +10,8 @@ both, ``x``/``y`` their cell ratings and ``mu`` a business's mean rating:
 
 Seven sums serve every tier: ``n, sum x, sum y, sum x^2, sum y^2, sum xy`` and
 ``sum |x - y|``. For whole or half stars they are exact in doubles, so weights
-do not depend on partitioning or summation order.
+do not depend on partitioning or summation order. For other ratings they are
+rounded, so whether a side is constant is told by its least and greatest rating.
 
 Two plan shapes produce the co-ratings:
 
@@ -38,12 +39,14 @@ def gap_weight(mean_a: Column, mean_b: Column, scale: float = SCALE) -> Column:
 
 
 def tier_weight(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column,
-                sad: Column, mean_a: Column, mean_b: Column, scale: float = SCALE) -> Column:
-    """The three-tier weight from the seven co-rating sums and the two means."""
+                sad: Column, constant: Column, mean_a: Column, mean_b: Column,
+                scale: float = SCALE) -> Column:
+    """The three-tier weight from the co-rating sums, whether either side is constant,
+    and the two means."""
     var_a = n * sxx - sx * sx
     var_b = n * syy - sy * sy
     cov = n * sxy - sx * sy
-    pearson = F.when((var_a == 0) | (var_b == 0), F.lit(0.0)).otherwise(
+    pearson = F.when(constant | (var_a <= 0) | (var_b <= 0), F.lit(0.0)).otherwise(
         cov / F.sqrt(var_a * var_b))
     return (
         F.when(n <= 1, gap_weight(mean_a, mean_b, scale))
@@ -53,7 +56,8 @@ def tier_weight(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy
 
 
 def pair_sums(co: DataFrame) -> DataFrame:
-    """The seven sums per (business_a, business_b) from co-rating rows.
+    """The seven sums per (business_a, business_b) from co-rating rows, and whether
+    all ratings of either side are equal (``constant``).
 
     A plain grouped aggregate: partial sums are formed before the shuffle, so a
     pair with many co-raters is reduced map-side.
@@ -64,6 +68,7 @@ def pair_sums(co: DataFrame) -> DataFrame:
         F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
         F.sum(x * y).alias("sxy"), F.sum(F.abs(x - y)).alias("sad"),
+        ((F.min(x) == F.max(x)) | (F.min(y) == F.max(y))).alias("constant"),
     )
 
 
@@ -176,7 +181,7 @@ def weigh_pairs(pairs: DataFrame, sums: DataFrame, means: DataFrame,
         n, F.coalesce(F.col("sx"), zero), F.coalesce(F.col("sy"), zero),
         F.coalesce(F.col("sxx"), zero), F.coalesce(F.col("syy"), zero),
         F.coalesce(F.col("sxy"), zero), F.coalesce(F.col("sad"), zero),
-        F.col("_mu_a"), F.col("_mu_b"), scale)
+        F.coalesce(F.col("constant"), F.lit(True)), F.col("_mu_a"), F.col("_mu_b"), scale)
     return joined.select("business_a", "business_b", n.alias("n_common"),
                          weight.alias("weight"))
 
@@ -188,6 +193,18 @@ def similarity_for_pairs(pairs: DataFrame, matrix: DataFrame, means: DataFrame,
     return weigh_pairs(pairs, sums, means, scale)
 
 
+def fill_gap_weights(pairs: DataFrame, known: DataFrame, means: DataFrame,
+                     scale: float = SCALE) -> DataFrame:
+    """Weight of each wanted pair: from ``known`` (all co-rated pairs), else the mean gap."""
+    mean = {s: means.select(F.col("business_id").alias(f"business_{s}"),
+                            F.col("mean_rating").alias(f"_mu_{s}")) for s in "ab"}
+    joined = (pairs.join(known, ["business_a", "business_b"], "left")
+              .join(mean["a"], "business_a", "left").join(mean["b"], "business_b", "left"))
+    return joined.select(
+        "business_a", "business_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
+        F.coalesce("weight", gap_weight(F.col("_mu_a"), F.col("_mu_b"), scale)).alias("weight"))
+
+
 def all_pairs_similarity(matrix: DataFrame, means: DataFrame, scale: float = SCALE,
                          chunk: int = DEFAULT_SALT_CHUNK) -> DataFrame:
     """Weight of every unordered pair of distinct businesses with a common rater."""
@@ -202,8 +219,8 @@ def weigh_sums(sums: DataFrame, means: DataFrame, scale: float = SCALE) -> DataF
                           F.col("mean_rating").alias("_mu_b"))
     joined = sums.join(mean_a, "business_a", "left").join(mean_b, "business_b", "left")
     weight = tier_weight(F.col("n_common"), F.col("sx"), F.col("sy"), F.col("sxx"),
-                         F.col("syy"), F.col("sxy"), F.col("sad"), F.col("_mu_a"),
-                         F.col("_mu_b"), scale)
+                         F.col("syy"), F.col("sxy"), F.col("sad"), F.col("constant"),
+                         F.col("_mu_a"), F.col("_mu_b"), scale)
     return joined.select("business_a", "business_b", "n_common", weight.alias("weight"))
 
 

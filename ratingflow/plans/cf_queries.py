@@ -14,6 +14,7 @@ from ratingflow.operators import matrix as mx
 from ratingflow.operators import neighbors as nb
 from ratingflow.operators import similarity as sim
 from ratingflow.plans.inputs import cf_model, request_lines, valid_ratings
+from ratingflow.session import fresh_state_path
 
 
 def predict_item_cf(spark: SparkSession, data_dir: str, k: int = nb.DEFAULT_K) -> DataFrame:
@@ -103,13 +104,13 @@ def kept_neighbor_tiers(spark: SparkSession, data_dir: str, k: int = nb.DEFAULT_
             .when(n >= 3, F.lit("3+")).otherwise(n.cast("string")))
     per_tier = kept.groupBy(tier.alias("tier")).agg(
         F.count(F.lit(1)).alias("n_kept"), F.avg("weight").alias("mean_weight"))
-    total = kept.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("n_kept").over(Window.partitionBy())  # over the five rows of the result
     names = spark.range(1).select(
         F.explode(F.array(*[F.lit(t) for t in NEIGHBOR_TIERS])).alias("tier"))
     n_kept = F.coalesce(F.col("n_kept"), F.lit(0)).cast("bigint")
     return names.join(per_tier, "tier", "left").select(
         "tier", n_kept.alias("n_kept"),
-        F.try_divide(n_kept.cast("double"), total.cast("double")).alias("share"),
+        F.try_divide(n_kept.cast("double"), F.coalesce(total, F.lit(0)).cast("double")).alias("share"),
         "mean_weight")
 
 
@@ -159,7 +160,9 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10,
     user's businesses. They are scored with the same top-k rule as requests.
     """
     model = cf_model(spark, data_dir)
-    pairs = sim.all_pairs_similarity(model.matrix, model.business_means)
+    path = fresh_state_path(spark, "business_pairs")
+    sim.all_pairs_similarity(model.matrix, model.business_means).write.parquet(path)
+    pairs = spark.read.parquet(path)  # finds the candidates, and then weighs them
     partners = pairs.select(F.col("business_a").alias("rated"), F.col("business_b").alias("cand")) \
         .unionByName(pairs.select(F.col("business_b").alias("rated"),
                                   F.col("business_a").alias("cand")))
@@ -168,7 +171,7 @@ def top_n_recommendations(spark: SparkSession, data_dir: str, n: int = 10,
         "user_id", F.col("cand").alias("business_id")).distinct()
     unrated = candidates.join(model.matrix.select("user_id", "business_id"),
                               ["user_id", "business_id"], "left_anti")
-    scored = cf.pair_scores(model, unrated, k)
+    scored = cf.pair_scores(model, unrated, k, known=pairs)
     order = Window.partitionBy("user_id").orderBy(F.col("cf_score").desc(),
                                                   F.col("business_id").asc())
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(

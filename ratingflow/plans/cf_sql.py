@@ -70,6 +70,7 @@ co AS (
 sums AS (
   SELECT business_a, business_b, count(*) AS n, sum(rating_a) AS sx, sum(rating_b) AS sy,
          sum(rating_a * rating_a) AS sxx, sum(rating_b * rating_b) AS syy,
+         min(rating_a) = max(rating_a) OR min(rating_b) = max(rating_b) AS constant,
          sum(rating_a * rating_b) AS sxy, sum(abs(rating_a - rating_b)) AS sad
   FROM co GROUP BY business_a, business_b
 ),
@@ -77,7 +78,7 @@ sim AS (
   SELECT p.business_a, p.business_b, CAST(coalesce(s.n, 0) AS BIGINT) AS n_common,
          CASE WHEN coalesce(s.n, 0) <= 1 THEN (5.0 - abs(ma.mu - mb.mu)) / 5.0
               WHEN s.n = 2 THEN (10.0 - s.sad) / 10.0
-              WHEN (s.n * s.sxx - s.sx * s.sx) = 0 OR (s.n * s.syy - s.sy * s.sy) = 0 THEN 0.0
+              WHEN s.constant THEN 0.0
               ELSE (s.n * s.sxy - s.sx * s.sy)
                    / sqrt((s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy)) END AS weight
   FROM wpairs p LEFT JOIN sums s ON s.business_a = p.business_a AND s.business_b = p.business_b
@@ -185,6 +186,7 @@ all_co AS (
 all_sums AS (
   SELECT business_a, business_b, count(*) AS n, sum(rating_a) AS sx, sum(rating_b) AS sy,
          sum(rating_a * rating_a) AS sxx, sum(rating_b * rating_b) AS syy,
+         min(rating_a) = max(rating_a) OR min(rating_b) = max(rating_b) AS constant,
          sum(rating_a * rating_b) AS sxy, sum(abs(rating_a - rating_b)) AS sad
   FROM all_co GROUP BY business_a, business_b
 ),
@@ -192,7 +194,7 @@ all_sim AS (
   SELECT s.business_a, s.business_b, CAST(s.n AS BIGINT) AS n_common,
          CASE WHEN s.n <= 1 THEN (5.0 - abs(ma.mu - mb.mu)) / 5.0
               WHEN s.n = 2 THEN (10.0 - s.sad) / 10.0
-              WHEN (s.n * s.sxx - s.sx * s.sx) = 0 OR (s.n * s.syy - s.sy * s.sy) = 0 THEN 0.0
+              WHEN s.constant THEN 0.0
               ELSE (s.n * s.sxy - s.sx * s.sy)
                    / sqrt((s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy)) END AS weight
   FROM all_sums s JOIN bmeans ma ON ma.business_id = s.business_a

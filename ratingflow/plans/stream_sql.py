@@ -114,6 +114,7 @@ m_pairs AS (
 m_sums AS (
   SELECT p.business_a, p.business_b, count(*) AS n, sum(ma.rating) AS sx, sum(mb.rating) AS sy,
          sum(ma.rating * ma.rating) AS sxx, sum(mb.rating * mb.rating) AS syy,
+         min(ma.rating) = max(ma.rating) OR min(mb.rating) = max(mb.rating) AS constant,
          sum(ma.rating * mb.rating) AS sxy, sum(abs(ma.rating - mb.rating)) AS sad
   FROM m_pairs p JOIN mm ma ON ma.business_id = p.business_a
   JOIN mm mb ON mb.business_id = p.business_b AND mb.user_id = ma.user_id
@@ -123,7 +124,7 @@ m_sim AS (
   SELECT p.business_a, p.business_b, CAST(coalesce(s.n, 0) AS BIGINT) AS n_common,
          CASE WHEN coalesce(s.n, 0) <= 1 THEN (5.0 - abs(ma.mu - mb.mu)) / 5.0
               WHEN s.n = 2 THEN (10.0 - s.sad) / 10.0
-              WHEN (s.n * s.sxx - s.sx * s.sx) = 0 OR (s.n * s.syy - s.sy * s.sy) = 0 THEN 0.0
+              WHEN s.constant THEN 0.0
               ELSE (s.n * s.sxy - s.sx * s.sy)
                    / sqrt((s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy)) END AS weight
   FROM m_pairs p LEFT JOIN m_sums s ON s.business_a = p.business_a AND s.business_b = p.business_b

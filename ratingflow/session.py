@@ -7,7 +7,6 @@ from ``spark-submit`` and only the runtime SQL settings below apply.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -54,12 +53,18 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether driver and executors are one process (``local``, ``local[4]``, ``local[*]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in local tests, a
-    fresh scratch folder is created and registered.
+    checkpoint directory). Only a local session may leave both unset, as tests
+    do; it gets a fresh scratch folder. Executors on other machines could not see
+    such a folder, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -68,6 +73,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not is_single_machine(sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                         "jobs keep their state there")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingflow-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
@@ -84,10 +92,6 @@ def fresh_state_path(spark: SparkSession, name: str) -> str:
     return state_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_fs_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file://"):
@@ -154,7 +158,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)

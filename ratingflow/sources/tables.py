@@ -147,10 +147,6 @@ def read_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tips", ["user_id", "line_no", "likes"])
 
 
-def read_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_changes", [f.name for f in CHANGE_SCHEMA.fields])
-
-
 # ---------------------------------------------------------------------------
 # Original file formats
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.functions.parse import parse_count, parse_stars
 from ratingflow.operators import matrix as mx
 from ratingflow.operators import similarity as sim
 from ratingflow.operators.ranges import quantile_cuts, with_range_index
@@ -46,6 +47,24 @@ def test_three_tier_weights_golden(spark):
     assert got[("b1", "b5")] == (3, pytest.approx(0.0, abs=1e-12))
 
 
+def test_constant_sides_weigh_nothing_whatever_the_rating(spark):
+    cells = [(f"u{u}", f"b{b}", r) for b, r in enumerate((4.1, 3.7, 2.3)) for u in range(7)]
+    cells += [(f"u{u}", "mixed", 1.0 + u % 3) for u in range(7)]
+    matrix = spark.createDataFrame(cells, MATRIX_SCHEMA)
+    means = mx.matrix_means(matrix, "business_id")
+    every = _weights(sim.all_pairs_similarity(matrix, means))
+    pairs = spark.createDataFrame(list(every), "business_a STRING, business_b STRING")
+    driven = _weights(sim.similarity_for_pairs(pairs, matrix, means, mx.business_degrees(matrix)))
+    assert every == driven and len(every) == 6 and set(every.values()) == {(7, 0.0)}
+
+
+def test_only_decimal_numbers_are_ratings_and_counts(spark):
+    texts = ["4d", "5F", "0x1p1", "NaN", "Infinity", "", "n/a", "4 4", " 4 ", "3.0", "2.", "+1", "1e0"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = rows.select(parse_stars("t"), parse_count("t")).collect()
+    assert [tuple(r) for r in got] == [(None, None)] * 8 + [(4, 4), (3, 3), (2, 2), (1, 1), (1, 1)]
+
+
 def _brute_force_pairs(cells: pd.DataFrame) -> dict:
     means = cells.groupby("business_id")["rating"].mean()
     joined = cells.merge(cells, on="user_id", suffixes=("_a", "_b"))
@@ -129,7 +148,7 @@ def test_late_arrival_flags_match_brute_force(spark):
     arrivals = spark.createDataFrame(frame, "event_id BIGINT, event_time TIMESTAMP, "
                                             "ingest_time TIMESTAMP")
     got = {r["event_id"]: (r["event_time"], r["accepted"])
-           for r in ch.late_arrival_flags(arrivals, n_buckets=5).collect()}
+           for r in ch.late_arrival_flags(arrivals, slice_micros=5 * 3_600_000_000).collect()}
     want = _brute_force_watermark(frame, dt.timedelta(days=1))
     assert got == want
     assert any(not a for _, a in want.values()) and any(a for _, a in want.values())

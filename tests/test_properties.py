@@ -19,7 +19,7 @@ from ratingflow.operators import similarity as sim
 
 MATRIX_SCHEMA = "user_id STRING, business_id STRING, rating DOUBLE"
 
-star = st.sampled_from([1.0, 2.0, 3.0, 3.5, 4.0, 5.0])
+star = st.sampled_from([1.0, 2.0, 2.3, 3.5, 3.7, 4.1, 5.0])
 cell = st.tuples(st.integers(0, 9), st.integers(0, 7), star)
 
 
