@@ -41,11 +41,14 @@ def side_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return feat.user_side_table(votes, users, tips), feat.business_side_table(businesses)
 
 
-def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27 features of every request line (line_no, user_id, business_id first)."""
+def request_features(spark: SparkSession, data_dir: str, leave_self_out: bool = False) -> DataFrame:
+    """The 27 features of every request line (line_no, user_id, business_id first).
+
+    With ``leave_self_out`` a user's own rating of the requested business is no neighbour.
+    """
     model = cf.CfModel.from_valid(valid_ratings(spark, data_dir))
     lines = request_lines(spark, data_dir).select("line_no", "user_id", "business_id")
-    scores = cf.pair_scores(model, lines)
+    scores = cf.pair_scores(model, lines, exclude_self=leave_self_out)
     user_side, business_side = side_tables(spark, data_dir)
     return feat.assemble_features(lines, user_side, business_side, scores,
                                   ["line_no", "user_id", "business_id"])
@@ -75,7 +78,11 @@ def _fingerprint(spark: SparkSession, data_dir: str, payload: dict) -> str:
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
         fs = path.getFileSystem(conf)
         qualified = fs.makeQualified(path)
-        for status in fs.listStatus(qualified):
+        if not fs.exists(qualified):
+            raise FileNotFoundError(str(qualified))
+        found = fs.listFiles(qualified, True)  # tables may have partition folders
+        while found.hasNext():
+            status = found.next()
             files.append([str(status.getPath()), int(status.getLen()),
                           int(status.getModificationTime())])
     blob = json.dumps({"files": sorted(files), **payload}, sort_keys=True)
@@ -145,7 +152,7 @@ def hybrid_predictions(spark: SparkSession, data_dir: str, columns: list[str] |
                        alpha: float = ALPHA, leave_self_out: bool = False) -> DataFrame:
     """line_no, user_id, business_id, cf_score, model_score and the blended prediction."""
     model = fitted_model(spark, data_dir, settings, columns, leave_self_out)
-    scored = model.transform(request_features(spark, data_dir))
+    scored = model.transform(request_features(spark, data_dir, leave_self_out))
     return scored.select(
         "line_no", "user_id", "business_id", "cf_score", mdl.PREDICTION_COL,
         metrics.blend(F.col("cf_score"), F.col(mdl.PREDICTION_COL), alpha).alias("prediction"))
@@ -215,10 +222,11 @@ def leave_self_out_hybrid(spark: SparkSession, data_dir: str,
     """The hybrid with a model trained on leave-self-out CF scores.
 
     Training rows get the CF score of their cell computed without the cell
-    itself among its neighbours, which is how a request's score is computed
-    (a request's own rating is never in the matrix). The model therefore learns
-    how far to trust CF from scores like the ones it is applied to. All 27
-    features are kept and the blend is unchanged.
+    itself among its neighbours, and so do requests for a business that the user
+    has already rated. The model therefore learns how far to trust CF from scores
+    like the ones it is applied to. All 27 features are kept and the blend is
+    unchanged. Means and similarities are taken over all ratings and still hold
+    each row's own; ``holdout_hybrid_rmse`` leaves it out of those as well.
     """
     predictions = hybrid_predictions(spark, data_dir, settings=settings, leave_self_out=True)
     return predictions.select("line_no", "user_id", "business_id", "prediction")
@@ -244,6 +252,22 @@ def holdout_split(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     return training, truth
 
 
+def without_profile_ratings(user_side: DataFrame, business_side: DataFrame,
+                            model: cf.CfModel) -> tuple[DataFrame, DataFrame]:
+    """The side tables with average stars and review counts taken from the model's own rows.
+
+    A site computes those of a profile from all ratings, held-out ones included.
+    """
+    def own(means: DataFrame, key: str, mean: str, count: str) -> DataFrame:
+        return means.select(key, F.col("mean_rating").alias(mean), F.col("n_rows").cast("long").alias(count))
+
+    users = user_side.drop("user_average_stars", "user_review_count").join(
+        own(model.user_means, "user_id", "user_average_stars", "user_review_count"), "user_id", "full_outer")
+    businesses = business_side.drop("business_stars", "business_review_count").join(
+        own(model.business_means, "business_id", "business_stars", "business_review_count"), "business_id", "full_outer")
+    return users, businesses
+
+
 def holdout_hybrid_rmse(spark: SparkSession, data_dir: str,
                         settings: mdl.BoostSettings | None = None, alpha: float = ALPHA,
                         out_dir: str | None = None) -> DataFrame:
@@ -255,7 +279,8 @@ def holdout_hybrid_rmse(spark: SparkSession, data_dir: str,
     rows of ``holdout_split`` alone and scored on the held-out cells, so no
     label reaches its own prediction. Rows: 'global_mean' (mean training
     rating), 'cf', 'model' and 'hybrid' (``alpha * cf + (1 - alpha) * model``),
-    each with the number of held-out cells and the RMSE.
+    each with the number of held-out cells and the RMSE. The average stars and
+    review counts of the profiles are replaced by those of the training rows.
     """
     settings = settings or mdl.BoostSettings()
     out = out_dir.rstrip("/") if out_dir else fresh_state_path(spark, "holdout_hybrid_rmse")
@@ -263,7 +288,7 @@ def holdout_hybrid_rmse(spark: SparkSession, data_dir: str,
     training.write.mode("overwrite").parquet(f"{out}/training_rows")
     training = spark.read.parquet(f"{out}/training_rows")
     model_cf = cf.CfModel.from_valid(training)
-    user_side, business_side = side_tables(spark, data_dir)
+    user_side, business_side = without_profile_ratings(*side_tables(spark, data_dir), model_cf)
     rows = training.select("line_no", "user_id", "business_id", F.col("rating").alias("label"))
     train_features = feat.assemble_features(rows, user_side, business_side,
                                             cf.training_scores(model_cf),

@@ -11,12 +11,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.operators import cf
 from ratingflow.operators import features as feat
 from ratingflow.operators import model as mdl
 from ratingflow.plans import cf_queries, eval_queries, hybrid_queries, maintenance_queries
 from ratingflow.plans.inputs import request_lines, valid_ratings
 from ratingflow.plans.maintenance_sql import WRITE_PREDICTIONS_CSV_SQL
-from ratingflow.session import fresh_state_path, local_fs_path
+from ratingflow.session import fresh_state_path, is_single_machine, local_fs_path
 from ratingflow.sources import tables
 from ratingflow.sources.predictions import HEADER
 
@@ -118,8 +119,52 @@ def test_cf_plan_has_no_python_or_cartesian_steps(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     df = cf_queries.business_rating_means(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<line_no" in plan or "ReadSchema" in plan
-    assert "text" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {c.split(":")[0] for c in read.split(",")} == {"user_id", "business_id", "stars"}
+
+
+def test_ratings_are_scanned_once(spark, small_dir):
+    def scans(query):
+        return query(spark, small_dir)._jdf.queryExecution().executedPlan().toString().count("ratings.parquet")
+
+    # the scores come from the written cells; training scores are joined to the rating lines
+    assert scans(cf_queries.predict_item_cf) == 0
+    assert scans(cf_queries.training_cf_scores) == 1
+
+
+def test_shared_folder_is_asked_for_beyond_one_machine():
+    assert all(map(is_single_machine, ["local", "local[4]", "local[*]"]))
+    assert not any(map(is_single_machine, ["local-cluster[2,1,1024]", "yarn", "spark://host:7077"]))
+
+
+def test_held_out_ratings_reach_no_input_of_their_prediction(spark):
+    def inputs(own):
+        rows = [(i, f"u{i % 5}", f"b{i % 7}", 1.0 + i % 4) for i in range(29)] + [(29, "u1", "b6", own)]
+        valid = spark.createDataFrame(rows, "line_no BIGINT, user_id STRING, business_id STRING, rating DOUBLE")
+        training, _ = hybrid_queries.holdout_split(valid)
+        model = cf.CfModel.from_valid(training)
+        users = spark.createDataFrame([("u1", own, 9)], "user_id STRING, user_average_stars DOUBLE, user_review_count BIGINT")
+        businesses = spark.createDataFrame([("b6", own, 9)], "business_id STRING, business_stars DOUBLE, business_review_count BIGINT")
+        found = [training, model.matrix, *hybrid_queries.without_profile_ratings(users, businesses, model)]
+        return [sorted(map(str, table.collect())) for table in found]
+
+    assert inputs(1.0) == inputs(5.0)
+
+
+def test_reports_of_the_hybrid_agree(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(mdl, "BoostSettings", lambda: SMALL)
+    errors = hybrid_queries.hybrid_prediction_errors(spark, small_dir).toPandas()
+    assert len(errors) == request_lines(spark, small_dir).where("labelled").count()
+    report = {r["bucket"]: r for r in hybrid_queries.hybrid_error_report(spark, small_dir).collect()}
+    assert report["rmse"]["value"] == pytest.approx(math.sqrt((errors["error"] ** 2).mean()))
+    assert report[">=0 and <1"]["n"] == (errors["error"].abs() < 1).sum()
+    assert sum(r["n"] for b, r in report.items() if b != "rmse") == report["rmse"]["n"] == len(errors)
+
+
+def test_a_stopped_fit_goes_on(spark, small_dir):
+    settings = mdl.BoostSettings(n_trees=5, max_depth=2, learning_rate=0.2, min_rows_per_leaf=20)
+    log = hybrid_queries.train_rating_model_checkpointed(spark, small_dir, settings=settings, trees_per_round=1).toPandas()
+    assert len(log) == 5 and log.iloc[:, 1].tolist() == [1, 2, 3, 4, 5]
 
 
 def test_leave_self_out_hybrid_beats_global_mean(spark, medium_dir):
