@@ -8,7 +8,9 @@ on. Memory so depends on the vocabulary and not on the text, apart from the ids
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,21 @@ LETTER_RUNS = regex.compile(f"{SPACE}*\\p{{L}}+|{SPACE}*[^\\p{{L}}{SPACE}]+|{SPA
 SPACED_WORDS = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+class _KnownWords(dict):
+    """The ids of words as bytes. A new word is searched when it is first asked for."""
+
+    def __init__(self, coder: PieceCoder):
+        self.coder = coder
+
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > KEPT_LENGTH:
+            return b"".join(array("i", part).tobytes() for part in self.coder.search(word))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        self[word] = ids = array("i", self.coder.search_word(word)).tobytes()
+        return ids
+
+
 class PieceCoder:
     """Encoder and decoder for one vocabulary file.
 
@@ -51,7 +68,7 @@ class PieceCoder:
             self.bytes_of[i] = bytes([byte])
         # where no piece crosses a limit of these patterns, the best path to it is final there
         self.segments = next((p for p in (LETTER_RUNS, SPACED_WORDS) if all(len(p.findall(x)) == 1 for x in scores)), None)
-        self.known: dict[str, bytes] = {}
+        self.known = _KnownWords(self)
 
     def search(self, text: str) -> Iterator[list[int]]:
         """Ids of the best path through ``text``, in parts, each as soon as it is final.
@@ -99,6 +116,28 @@ class PieceCoder:
                     final = meeting
         yield path(len(text))
 
+    def search_word(self, word: str) -> list[int]:
+        """What ``search`` finds, for a word so short that nothing has to be handed on before its end."""
+        look_up, unknown, size = self.pieces.get, self.unknown_score, len(word)
+        best, begins, ids = [0.0] + [NEVER] * size, [0] * (size + 1), [-1] * (size + 1)
+        for at in range(size):
+            here, end = best[at], at + 1
+            found = look_up(word[at])
+            score, piece = found if found and found[1] >= 0 else (unknown, -1)
+            if here + score > best[end]:
+                best[end], begins[end], ids[end] = here + score, at, piece
+            while found and end < size:
+                end += 1
+                found = look_up(word[at:end])
+                if found and here + found[0] > best[end]:
+                    best[end], begins[end], ids[end] = here + found[0], at, found[1]
+        out, end = [], size
+        while end:
+            at = begins[end]
+            out += [ids[end]] if ids[end] >= 0 else [self.byte_ids[b] for b in reversed(word[at:end].encode())]
+            end = at
+        return out[::-1]
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for a null or empty one."""
         if not text:
@@ -115,17 +154,7 @@ class PieceCoder:
     def _ids(self, text: str) -> bytes:
         if self.segments is None:
             return b"".join(np.array(part, dtype=np.int32).tobytes() for part in self.search(text))
-        known, out = self.known, []
-        for segment in self.segments.findall(text):
-            ids = known.get(segment)
-            if ids is None:
-                ids = b"".join(np.array(part, dtype=np.int32).tobytes() for part in self.search(segment))
-                if len(segment) <= KEPT_LENGTH:
-                    if len(known) >= KEPT_WORDS:
-                        known.clear()
-                    known[segment] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.known.__getitem__, self.segments.findall(text)))
 
     def decode(self, ids) -> str:
         """The text of ``ids``. Ids that don't come from ``encode`` may give bytes that are no text; they become U+FFFD."""
@@ -175,7 +204,10 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
         for value in texts.to_pylist():
             ids.append(None if value is None else coder.encode(value))
             same.append(None if value is None else coder.decode(ids[-1]) == value)
-        return [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())]
+        limits = pa.array([0, *accumulate(0 if i is None else len(i) for i in ids)], pa.int32())
+        flat = np.concatenate([np.empty(0, np.int32), *(i for i in ids if i is not None)])
+        missing = pa.array([i is None for i in ids], pa.bool_())
+        return [pa.ListArray.from_arrays(limits, pa.array(flat), mask=missing), pa.array(same, pa.bool_())]
 
     return _mapped(docs, text, {"ids": "array<int>", "decodes": "boolean"}, work)
 
