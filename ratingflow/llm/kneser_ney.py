@@ -25,8 +25,7 @@ from .word_arrays import mix, word_blocks
 
 START, END = np.uint64(1), np.uint64(2)
 #: Tokens whose pairs a training task holds before it hands them on, about 100 bytes each.
-CHUNK_TOKENS = 2_000_000
-SCORE_BLOCK_BYTES = 2 << 20
+CHUNK_TOKENS = 1_500_000
 
 PART = "bucket int, data binary, pairs_1 long, pairs_2 long, pairs_3 long, pairs_4 long"
 TOTALS = ("tokens long, words long, pairs long, followed_1 long, followed_2 long, followed_3 long, followed_4 long, "
@@ -264,7 +263,7 @@ def score_texts(texts: DataFrame, model: BigramModel, text: str = "text") -> Dat
         base = model.tokens + model.words + 1
         for batch in batches:
             out = []
-            for block in word_blocks(batch.column(len(columns)), block_bytes=SCORE_BLOCK_BYTES):
+            for block in word_blocks(batch.column(len(columns))):
                 texts_here = block.last - block.first
                 before, tokens, of = token_pairs(block.text, block.hashes, texts_here)
                 p, count = model.probabilities(before, tokens)
