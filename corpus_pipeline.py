@@ -16,14 +16,16 @@ from ratingflow.session import fresh_state_path
 
 def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs`` with (semi) or without (anti) their id in ``ids``; its columns stay as they are."""
-    return docs.join(ids.select(F.col("doc_id").alias("_listed")), F.col("doc_id") == F.col("_listed"), f"left_{how}")
+    return docs.join(ids.select(F.col("doc_id").alias("_listed")), F.col("doc_id") == F.col("_listed"),
+                     f"left_{how}")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or of no known language, and set ``lang`` to the language found."""
     model = language_id.fit(docs)
     found = language_id.identify(docs.withColumn("_text", F.col("text")), model)
-    return (found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumns({"text": F.col("_text"), "lang": F.col("lang_pred")})
+    return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
+            .withColumns({"text": F.col("_text"), "lang": F.col("lang_pred")})
             .select(docs.columns))
 
 
@@ -41,7 +43,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind in brackets in place of each span of personal data, and count the characters anew."""
-    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return personal_data.redact(docs).withColumn("n_chars", F.length("text")
+                                                 .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

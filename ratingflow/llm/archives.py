@@ -72,8 +72,10 @@ def read_arc(archive: BinaryIO) -> Iterator[ArcRecord]:
         if opening:
             about = block.decode("utf-8", "replace").split("\n")
             stated = about[1].split() if len(about) > 1 else []
-            fields = stated if stated[-1:] == ["Archive-length"] else ARC_FIELDS["2" if about[0][:1] == "2" else "1"].split()
-        yield ArcRecord(number, values["URL"], values["IP-address"], values["Archive-date"], values["Content-type"], block, len(block) < length)
+            fields = stated if stated[-1:] == ["Archive-length"] else ARC_FIELDS["2" if about[0][:1] == "2"
+                                                                                 else "1"].split()
+        yield ArcRecord(number, values["URL"], values["IP-address"], values["Archive-date"],
+                        values["Content-type"], block, len(block) < length)
         number += 1
 
 
@@ -105,14 +107,16 @@ def warc_record(record: ArcRecord, path: str, original: tuple[str, str, str] | N
     head, payload = split_http(record.block)
     kind = "warcinfo" if record.url.startswith("filedesc:") else "revisit" if original else "response" if head else "resource"
     block = head if original else record.block
-    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id(path, record.number)}>", f"WARC-Date: {warc_date(record.date)}",
+    lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id(path, record.number)}>",
+             f"WARC-Date: {warc_date(record.date)}",
              f"Content-Type: {'application/http;msgtype=response' if head else record.content_type}",
              f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}"]
     if kind != "warcinfo":
         lines += [f"WARC-Target-URI: {record.url}", f"WARC-IP-Address: {record.ip}",
                   f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}"]
     if original:
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{original[0]}>",
+        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                  f"WARC-Refers-To: <{original[0]}>",
                   f"WARC-Refers-To-Target-URI: {original[1]}", f"WARC-Refers-To-Date: {original[2]}"]
     if record.cut:
         lines.append("WARC-Truncated: unspecified")
@@ -138,19 +142,23 @@ def convert_archives(files: DataFrame, folder: str) -> DataFrame:
                 for r in read_arc(archive):
                     head, payload = split_http(r.block)
                     if head and len(payload) >= REVISIT_BYTES:
-                        rows.append((path, r.number, r.url, warc_date(r.date), hashlib.sha256(payload).digest()))
+                        rows.append((path, r.number, r.url, warc_date(r.date),
+                                     hashlib.sha256(payload).digest()))
             yield pd.DataFrame(rows, columns=["path", "number", "url", "date", "digest"])
 
     indexed = paths.mapInPandas(index, "path string, number int, url string, date string, digest binary")
-    first = indexed.groupBy("digest").agg(F.min(F.struct("date", "path", "number", "url")).alias("original"), F.count("*").alias("n")).where("n > 1")
+    first = indexed.groupBy("digest").agg(F.min(F.struct("date", "path", "number", "url")).alias("original"),
+                                          F.count("*").alias("n")).where("n > 1")
     revisits = (indexed.select("path", "number", "digest").join(first, "digest")
                 .where("original.path <> path or original.number <> number")
-                .select("path", "number", F.col("original.path").alias("first_path"), F.col("original.number").alias("first_number"),
+                .select("path", "number", F.col("original.path").alias("first_path"),
+                        F.col("original.number").alias("first_number"),
                         F.col("original.url").alias("first_url"), F.col("original.date").alias("first_date")))
 
     def convert(own: pd.DataFrame, revisits: pd.DataFrame) -> pd.DataFrame:
         path, records = own["path"][0], 0
-        originals = {r.number: (record_id(r.first_path, r.first_number), r.first_url, r.first_date) for r in revisits.itertuples()}
+        originals = {r.number: (record_id(r.first_path, r.first_number), r.first_url, r.first_date)
+                     for r in revisits.itertuples()}
         # a name for each attempt: the kept result names those that count
         target = f"{folder}/{uuid.uuid4().hex}.warc.gz"
         store, place = locate(target)
@@ -179,7 +187,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The records of WARC files, without their payloads: record_id, record_type, date, url, http_header, payload_bytes,
     payload_digest (bare SHA-256, of the payload as read) and refers_to (the record that a revisit stands for).
     """
-    names = ["record_id", "record_type", "date", "url", "http_header", "payload_bytes", "payload_digest", "refers_to"]
+    names = ["record_id", "record_type", "date", "url", "http_header", "payload_bytes", "payload_digest",
+             "refers_to"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (p for batch in batches for p in batch["path"]):
@@ -187,9 +196,12 @@ def read_archives(files: DataFrame) -> DataFrame:
             with open_archive(path) as archive:
                 for fields, block in read_warc(archive):
                     head, payload = split_http(block)
-                    rows.append((fields["warc-record-id"].strip("<>"), fields["warc-type"], fields["warc-date"], fields.get("warc-target-uri"),
-                                 head.decode("utf-8", "replace"), len(payload), hashlib.sha256(payload).hexdigest(),
-                                 fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None))
+                    rows.append((fields["warc-record-id"].strip("<>"), fields["warc-type"],
+                                 fields["warc-date"], fields.get("warc-target-uri"),
+                                 head.decode("utf-8", "replace"), len(payload),
+                                 hashlib.sha256(payload).hexdigest(),
+                                 fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields
+                                 else None))
             yield pd.DataFrame(rows, columns=names)
 
     paths = files.select("path")

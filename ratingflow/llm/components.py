@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         # a node with no smaller neighbour keeps its larger ones through them
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(
-            F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b"))))
+            F.explode(F.array(F.struct("a", F.col("root").alias("b")),
+                              F.struct(F.col("b").alias("a"), F.col("root").alias("b"))))
             .alias("e")).select("e.*").where("a <> b").distinct()
         step += 1
         edges = written(small, step)

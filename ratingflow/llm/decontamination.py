@@ -25,7 +25,8 @@ MASKS = ("11110110011", "11001111011", "11011011101")
 TABLE_BITS = 27
 
 
-def seeds(text: np.ndarray, words: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def seeds(text: np.ndarray, words: np.ndarray,
+          masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(place of the first word, hash) of every span within one text, mask by mask."""
     for number, mask in enumerate(masks):
         n = len(words) - len(mask) + 1
@@ -85,14 +86,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                 limits = np.searchsorted(block.text, np.arange(block.last - block.first + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[block.first:block.last],
-                     pa.ListArray.from_arrays(pa.array(limits), pa.array(block.hashes.view(np.int64)))], ["item", "item_words"])
+                     pa.ListArray.from_arrays(pa.array(limits), pa.array(block.hashes.view(np.int64)))],
+                                                 ["item", "item_words"])
 
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("item_text")).where("item is not null")
+    items = benchmark.select(F.col(item_column).alias("item"),
+                             F.col(item_text).alias("item_text")).where("item is not null")
     items.mapInArrow(item_seeds, "seed long, item long, item_at int").write.parquet(f"{folder}/seeds")
     item_table = spark.read.parquet(f"{folder}/seeds")
 
     # 64 bits to a row: the driver gets 2 ** (TABLE_BITS - 6) rows at most
-    both = F.array(F.shiftrightunsigned("seed", 64 - TABLE_BITS), F.col("seed").bitwiseAND((1 << TABLE_BITS) - 1))
+    both = F.array(F.shiftrightunsigned("seed", 64 - TABLE_BITS),
+                   F.col("seed").bitwiseAND((1 << TABLE_BITS) - 1))
     filled = (item_table.select(F.explode(both).alias("place"))
               .selectExpr("cast(place >> 6 as int) row", "shiftleft(1L, cast(place & 63 as int)) bits")
               .groupBy("row").agg(F.bit_or("bits").alias("bits"))).toPandas()
@@ -106,7 +110,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
             for block in word_blocks(batch.column(1), PUNCTUATION):
                 places, values = [], []
                 for at, value in seeds(block.text, block.hashes, masks):
-                    for place in (lambda v: v >> np.uint64(64 - TABLE_BITS), lambda v: v & np.uint64((1 << TABLE_BITS) - 1)):
+                    for place in (lambda v: v >> np.uint64(64 - TABLE_BITS),
+                                  lambda v: v & np.uint64((1 << TABLE_BITS) - 1)):
                         bit = place(value)
                         hit = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
                         at, value = at[hit], value[hit]
@@ -124,29 +129,37 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                 yield pa.RecordBatch.from_pydict({
                     "doc": batch.column(0).take(pa.array(held + block.first)),
                     "seeds": pa.array(np.split(values.view(np.int64), cuts[1:]), pa.list_(pa.int64())),
-                    "places": pa.array(np.split((places - limits[of]).astype(np.int32), cuts[1:]), pa.list_(pa.int32())),
-                    "words": pa.array([block.hashes[limits[d]:limits[d + 1]].view(np.int64) for d in held], pa.list_(pa.int64()))})
+                    "places": pa.array(np.split((places - limits[of]).astype(np.int32), cuts[1:]),
+                                       pa.list_(pa.int32())),
+                    "words": pa.array([block.hashes[limits[d]:limits[d + 1]].view(np.int64) for d in held],
+                                      pa.list_(pa.int64()))})
 
     # nearly only documents that share a seed are left; their word hashes are kept for the comparison
-    (docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
-     .mapInArrow(doc_hits, "doc long, seeds array<long>, places array<int>, words array<long>").write.parquet(f"{folder}/hits"))
+    (docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"))
+     .where("doc is not null and text is not null")
+     .mapInArrow(doc_hits, "doc long, seeds array<long>, places array<int>, words array<long>")
+     .write.parquet(f"{folder}/hits"))
     hits = spark.read.parquet(f"{folder}/hits").withColumn("row", F.xxhash64("doc", "words"))
     pairs = (hits.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
              .select("row", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-             .join(item_table, "seed").select("row", "item", (F.col("place") - F.col("item_at")).alias("shift")).distinct())
+             .join(item_table, "seed")
+             .select("row", "item", (F.col("place") - F.col("item_at")).alias("shift")).distinct())
     texts = items.mapInArrow(item_words, "item long, item_words array<long>").dropDuplicates()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [best_overlap(d, i, s, similarity) for d, i, s in zip(batch["words"], batch["item_words"], batch["shift"])]
+            found = [best_overlap(d, i, s, similarity)
+                     for d, i, s in zip(batch["words"], batch["item_words"], batch["shift"])]
             start, words, equal = np.array(found, dtype=np.int64).reshape(-1, 3).T
             enough = words >= np.minimum(min_words, batch["item_words"].map(len))
-            yield pd.DataFrame({"doc": batch["doc"], "item": batch["item"], "start_word": start, "n_words": words, "n_equal": equal})[enough]
+            yield pd.DataFrame({"doc": batch["doc"], "item": batch["item"], "start_word": start,
+                                "n_words": words, "n_equal": equal})[enough]
 
     longest = F.struct(F.col("n_words"), (-F.col("start_word")).alias("start"), F.col("n_equal"))
     return (pairs.join(hits.select("row", "doc", "words").dropDuplicates(["row"]), "row").join(texts, "item")
             .select("doc", "item", "shift", "words", "item_words")
             .mapInPandas(compare, "doc long, item long, start_word long, n_words long, n_equal long")
             .groupBy("doc", "item").agg(F.max(longest).alias("best"))
-            .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), (-F.col("best.start")).alias("start_word"),
+            .select(F.col("doc").alias(id_column), F.col("item").alias(item_column),
+                    (-F.col("best.start")).alias("start_word"),
                     "best.n_words", "best.n_equal"))

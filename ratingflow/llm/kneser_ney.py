@@ -43,7 +43,8 @@ def discounts(n: list[int]) -> np.ndarray:
     return np.array([0.0] + [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.0), i) for i in (1, 2, 3)])
 
 
-def token_pairs(text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_pairs(text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray,
+                                                                           np.ndarray]:
     """Of every token of a block, end tokens included: the token before, the token, the text's number."""
     sizes = np.bincount(text, minlength=texts) + 1
     ends = np.cumsum(sizes) - 1
@@ -187,7 +188,8 @@ def train(texts: DataFrame, folder: str, text: str = "text") -> BigramModel:
             held.clear()
             (before, token), counts = _summed(keys, np.ones(len(keys[0]), dtype=np.uint32))
             limits = _bucket_limits(before, buckets)
-            return _part_batches([(b, _pack(before[i:j], token[i:j], counts[i:j].astype(np.uint32)), 0, 0, 0, 0)
+            return _part_batches([(b, _pack(before[i:j], token[i:j], counts[i:j].astype(np.uint32)), 0, 0, 0,
+                                   0)
                                   for b, (i, j) in enumerate(zip(limits, limits[1:])) if i < j])
 
         for batch in batches:
@@ -205,7 +207,8 @@ def train(texts: DataFrame, folder: str, text: str = "text") -> BigramModel:
         heads = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         key = pair_key(before, token)
         order = np.argsort(key)
-        kinds = [np.add.reduceat(test.astype(np.uint32), heads) for test in (counts == 1, counts == 2, counts > 2)]
+        kinds = [np.add.reduceat(test.astype(np.uint32), heads)
+                 for test in (counts == 1, counts == 2, counts > 2)]
         write_file(f"{folder}/pairs-{table['bucket'][0].as_py()}", [
             _pack(key[order], np.minimum(counts, 2**32 - 1)[order].astype(np.uint32)),
             _pack(before[heads], np.add.reduceat(counts, heads), *[x.astype(np.uint32) for x in kinds])])
@@ -226,7 +229,8 @@ def train(texts: DataFrame, folder: str, text: str = "text") -> BigramModel:
         token, sums, followed = token[order], sums[order], followed[order].astype(np.int64)
         heads = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
         sums, followed = np.add.reduceat(sums, heads), np.add.reduceat(followed, heads)
-        write_file(f"{folder}/words-{table['bucket'][0].as_py()}", [_pack(token[heads], sums, followed.astype(np.uint32))])
+        write_file(f"{folder}/words-{table['bucket'][0].as_py()}",
+                   [_pack(token[heads], sums, followed.astype(np.uint32))])
         row = {"tokens": int(sums.sum()), "words": len(heads), "pairs": int(followed.sum())}
         row |= {f"followed_{i}": int((followed == i).sum()) for i in (1, 2, 3, 4)}
         row |= {f"pairs_{i}": sum(table[f"pairs_{i}"].to_pylist()) for i in (1, 2, 3, 4)}
@@ -271,7 +275,8 @@ def score_texts(texts: DataFrame, model: BigramModel, text: str = "text") -> Dat
                 n, total = np.bincount(of, minlength=texts_here), add(np.log10(p))
                 out.append(pd.DataFrame({
                     "n_tokens": n, "n_known": add(count > 0).astype(np.int64),
-                    "base_score": add(np.log10((count + 1) / base)), "score": total, "perplexity": 10 ** (-total / n)}))
+                    "base_score": add(np.log10((count + 1) / base)), "score": total,
+                                         "perplexity": 10 ** (-total / n)}))
             if out:
                 new = pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
                 yield pa.RecordBatch.from_arrays(batch.columns[:-1] + new.columns, columns + added)

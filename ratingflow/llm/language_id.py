@@ -93,7 +93,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
     without any others the model knows no language and answers ``und``.
     """
     order = Window.partitionBy("lang").orderBy("key")
-    keyed = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    keyed = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("key"),
+                            F.col(text).alias("text"))
     keyed = keyed.where("lang is not null and text is not null and text <> ''")
     chosen = (keyed.groupBy("lang", "key").count().withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= texts_per_language).select("lang", "key"))
@@ -104,11 +105,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
             for text in batch.column(2).to_pylist():
                 own = [np.unique(gram_codes(piece)) for piece in _pieces(text)]
                 grams.append(np.unique(np.concatenate(own)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(grams, pa.list_(pa.int32()))], ["lang", "key", "grams"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(grams, pa.list_(pa.int32()))],
+                                             ["lang", "key", "grams"])
 
     # the sample's keys are few whatever the input, so they go to the texts
     rows = (keyed.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "key", "text")
-            .mapInArrow(distinct_grams, "lang string, key long, grams array<int>").dropDuplicates(["lang", "key"])
+            .mapInArrow(distinct_grams, "lang string, key long, grams array<int>")
+            .dropDuplicates(["lang", "key"])
             .toPandas().sort_values(["lang", "key"], ignore_index=True))
     languages = sorted(rows["lang"].unique())
     if not languages:
@@ -148,7 +151,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = shared.value.predict(batch.column(len(columns)).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores)],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()),
+                                              pa.array(scores)],
                                              [*columns, "lang_pred", "score"])
 
-    return kept.select(*columns, text).mapInArrow(predict, ", ".join([*kinds, "lang_pred string", "score double"]))
+    return kept.select(*columns, text).mapInArrow(predict, ", ".join([*kinds, "lang_pred string",
+                                                                      "score double"]))

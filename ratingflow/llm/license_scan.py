@@ -50,7 +50,8 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, NO_WORD), "")
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, id_column: str = "doc_id",
+def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES,
+                  id_column: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """(id, n_words, phrases, labels, score) for every row of ``docs``.
 
@@ -67,7 +68,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     # lower() differs from A-Z only in letters that no template has, and is much faster than translate()
     rough = words_of(F.lower(F.coalesce(F.col(text), F.lit(""))))
     held = docs.select(F.explode(F.array_intersect(rough, F.array(*map(F.lit, vocabulary)))).alias("word"))
-    counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}  # a row for each template word
+    counts = {r.word: r["count"]
+              for r in held.groupBy("word").count().collect()}  # a row for each template word
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
 
     need = {t: math.ceil(t.share * len(words) - 1e-9) for t, words in sets.items()}
@@ -77,25 +79,35 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     half = max(len(t.words.split()) for t in templates)
 
     exact = words_of(F.translate(F.col(text), UPPER, LOWER))
-    (docs.select(F.col(id_column).alias("id"), F.col(text), rough.alias("rough"), F.monotonically_increasing_id().alias("row"))
+    (docs.select(F.col(id_column).alias("id"), F.col(text), rough.alias("rough"),
+                 F.monotonically_increasing_id().alias("row"))
      .select("row", "id", F.size("rough").cast("long").alias("n_words"),
              F.when(F.arrays_overlap("rough", F.array(*map(F.lit, rare))), exact).alias("words"))
      .write.parquet(folder))
     scanned = spark.read.parquet(folder)
 
-    word_ranks = constant_table(spark, [{"word": w, "rank": i} for w, i in order.items()], "word string, rank int")
+    word_ranks = constant_table(spark, [{"word": w, "rank": i} for w, i in order.items()],
+                                "word string, rank int")
     first = constant_table(
-        spark, [{"template": number, "rank": i, "place": place, "size": len(ranks[t]), "need": need[t], "ranks": ranks[t]}
+        spark, [{"template": number, "rank": i, "place": place, "size": len(ranks[t]), "need": need[t],
+                 "ranks": ranks[t]}
                 for number, t in enumerate(templates) for place, i in enumerate(leading[t])],
         "template int, rank int, place int, size int, need int, ranks array<int>")
-    blocks = (scanned.where("words is not null").select("row", F.posexplode("words").alias("at", "word")).join(word_ranks, "word")
-              .select("row", "rank", F.explode(F.array(F.floor(F.col("at") / half), F.floor(F.col("at") / half) - 1)).alias("block"))
-              .where("block >= 0").groupBy("row", "block").agg(F.array_sort(F.collect_set("rank")).alias("held")))
-    pairs = (blocks.select("row", "held", F.posexplode("held").alias("held_place", "rank")).join(first, "rank")
+    blocks = (scanned.where("words is not null").select("row", F.posexplode("words").alias("at", "word"))
+              .join(word_ranks, "word")
+              .select("row", "rank",
+                      F.explode(F.array(F.floor(F.col("at") / half),
+                                        F.floor(F.col("at") / half) - 1)).alias("block"))
+              .where("block >= 0").groupBy("row", "block")
+              .agg(F.array_sort(F.collect_set("rank")).alias("held")))
+    pairs = (blocks.select("row", "held", F.posexplode("held").alias("held_place", "rank"))
+             .join(first, "rank")
              .where("size(held) >= need")
              .where("1 + least(size - place - 1, size(held) - held_place - 1) + least(place, held_place) >= need")
-             .select("row", "template", "size", "need", F.size(F.array_intersect("held", "ranks")).alias("shared"))
-             .where("shared >= need").groupBy("row", "template").agg(F.max(F.col("shared") / F.col("size")).alias("share")))
+             .select("row", "template", "size", "need",
+                     F.size(F.array_intersect("held", "ranks")).alias("shared"))
+             .where("shared >= need").groupBy("row", "template")
+             .agg(F.max(F.col("shared") / F.col("size")).alias("share")))
 
     starts = F.lit(None).cast("array<int>")
     for number, t in enumerate(templates):
@@ -103,13 +115,17 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
             n, phrase = len(t.words.split()), ", ".join(f"'{w}'" for w in t.words.split())
             found = F.expr(f"transform(filter(sequence(1, greatest(size(words) - {n - 1}, 1)), i -> slice(words, i, {n}) = array({phrase})), i -> i - 1)")
             starts = F.when(F.col("template") == number, found).otherwise(starts)
-    names = constant_table(spark, [{"template": i, "label": t.label, "phrase": t.phrase} for i, t in enumerate(templates)],
+    names = constant_table(spark, [{"template": i, "label": t.label, "phrase": t.phrase}
+                                   for i, t in enumerate(templates)],
                            "template int, label string, phrase boolean")
-    found = (pairs.join(names, "template").join(scanned.select("row", "words"), "row").withColumn("starts", starts)
+    found = (pairs.join(names, "template").join(scanned.select("row", "words"), "row")
+             .withColumn("starts", starts)
              .where("not phrase or size(starts) > 0").groupBy("row")
              .agg(F.flatten(F.collect_list(F.expr("transform(coalesce(starts, array()), s -> struct(label, cast(s as long) start))"))).alias("phrases"),
                   F.array_sort(F.collect_set("label")).alias("labels"), F.max("share").alias("score")))
     nothing = "array()"
     return (scanned.select("row", "id", "n_words").join(found, "row", "left")
-            .select(F.col("id").alias(id_column), "n_words", F.expr(f"coalesce(phrases, {nothing})").alias("phrases"),
-                    F.expr(f"coalesce(labels, {nothing})").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score")))
+            .select(F.col("id").alias(id_column), "n_words",
+                    F.expr(f"coalesce(phrases, {nothing})").alias("phrases"),
+                    F.expr(f"coalesce(labels, {nothing})").alias("labels"),
+                    F.coalesce("score", F.lit(0.0)).alias("score")))

@@ -50,22 +50,28 @@ def _luhn(digits: str) -> str:
 # A local part is tried once, from its start or where the last match ended, so a long word costs no more than its length.
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         "true", r"span rlike '(?i)\\.(com|org|net|edu|gov|int|info|biz|io|eu|[a-z]{2})$'", r"before rlike '(e-?mail|mailto|contact|write)\\W*(\\w+\\W+)?$'"),
+         "true", r"span rlike '(?i)\\.(com|org|net|edu|gov|int|info|biz|io|eu|[a-z]{2})$'",
+         r"before rlike '(e-?mail|mailto|contact|write)\\W*(\\w+\\W+)?$'"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
          "forall(split(span, '[.]'), x -> length(ltrim('0', x)) <= 3 and coalesce(try_cast(ltrim('0', x) as int), 0) <= 255)",
          r"not span rlike '^(0|127|255)[.]'", r"before rlike '(ip|address|host|server|from)\\W*$'"),
     Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+",
-         f"length(digits) between 13 and 19 and {_luhn('digits')}", "digits rlike '^(4|5[1-5]|2[2-7]|3[47]|6)'",
+         f"length(digits) between 13 and 19 and {_luhn('digits')}",
+         "digits rlike '^(4|5[1-5]|2[2-7]|3[47]|6)'",
          r"before rlike '(card|visa|amex|mastercard|credit|karte|tarjeta|carte)\\W*(\\w+\\W+)?$'"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
-         "length(digits) between 9 and 15", r"span rlike '^\\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])'",
+         "length(digits) between 9 and 15",
+         r"span rlike '^\\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])'",
          r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'"),
     Kind("login", r"""(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}"?[A-Za-z0-9_/+-]{8,200}+"?+""",
-         "span rlike '[0-9]'", "span rlike '(?i)^(password|passwd|pwd|token|secret|api)'", r"before rlike '(login|user|account|key)\\W*(\\w+\\W+)?$'", False),
+         "span rlike '[0-9]'", "span rlike '(?i)^(password|passwd|pwd|token|secret|api)'",
+         r"before rlike '(login|user|account|key)\\W*(\\w+\\W+)?$'", False),
     Kind("local_phone", r"(?<![0-9+)(.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
-         "length(digits) = 10", "digits rlike '^[2-9][0-9]{2}[2-9]'", r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'", False),
+         "length(digits) = 10", "digits rlike '^[2-9][0-9]{2}[2-9]'",
+         r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'", False),
     Kind("social_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-         "not span rlike '^(000|666|9)|-00-|-0000$'", "not digits rlike '^(123456789|078051120)$'", r"before rlike '(ssn|social|security|insurance)\\W*(\\w+\\W+)?$'", False),
+         "not span rlike '^(000|666|9)|-00-|-0000$'", "not digits rlike '^(123456789|078051120)$'",
+         r"before rlike '(ssn|social|security|insurance)\\W*(\\w+\\W+)?$'", False),
 )
 
 
@@ -85,7 +91,8 @@ def estimate(patterns: list[dict], rounds: int = 50) -> list[float]:
                 rate = []
                 for weights in (likely, [1 - x for x in likely]):
                     mass = sum(p["count"] * w for p, w in zip(patterns, weights))
-                    rate.append((sum(p["count"] * w for p, w in zip(patterns, weights) if p[name] == vote) + 1) / (mass + 3))
+                    rate.append((sum(p["count"] * w
+                                     for p, w in zip(patterns, weights) if p[name] == vote) + 1) / (mass + 3))
                 odds = [o + (p[name] == vote) * math.log(rate[0] / rate[1]) for o, p in zip(odds, patterns)]
         likely = [1 / (1 + math.exp(-min(max(o, -30), 30))) for o in odds]
     return likely
@@ -111,8 +118,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
     spark = docs.sparkSession
     folder = fresh_state_path(spark, "personal-data")
     clean = F.translate(F.coalesce(F.col(text), F.lit("")), MARK, "\x02")
-    (docs.select(F.struct(id_column, *carried).alias("own"), clean.alias("clean"), F.monotonically_increasing_id().alias("row"))
-     .select("row", "own", *[_spans_in(F.col("clean"), kind).alias(f"kind_{i}") for i, kind in enumerate(KINDS)])
+    (docs.select(F.struct(id_column, *carried).alias("own"), clean.alias("clean"),
+                 F.monotonically_increasing_id().alias("row"))
+     .select("row", "own",
+             *[_spans_in(F.col("clean"), kind).alias(f"kind_{i}") for i, kind in enumerate(KINDS)])
      .write.parquet(f"{folder}/matches"))
     rows = spark.read.parquet(f"{folder}/matches")
 
@@ -122,22 +131,28 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
             out = F.when(F.col("place") == i, F.expr(getattr(kind, condition))).otherwise(out)
         return F.coalesce(out, F.lit(False))
 
-    own = [f"coalesce(transform(kind_{i}, (m, n) -> struct({i} place, n number, m match)), array())" for i in range(len(KINDS))]
+    own = [f"coalesce(transform(kind_{i}, (m, n) -> struct({i} place, n number, m match)), array())"
+           for i in range(len(KINDS))]
     matches = F.expr(f"flatten(array({', '.join(own)}))")
-    found = rows.select("row", F.explode(matches).alias("found")).select("row", "found.place", "found.number", "found.match")
+    found = rows.select("row", F.explode(matches).alias("found")).select("row", "found.place", "found.number",
+                                                                         "found.match")
     end = F.sum(F.col("gap") + F.length("span")).over(Window.partitionBy("row", "place").orderBy("number"))
     found = (found.select("row", "place", "number", "match.*").withColumn("end", end.cast("long"))
-             .withColumn("start", F.col("end") - F.length("span")).withColumn("digits", F.regexp_replace("span", "[^0-9]", "")))
+             .withColumn("start", F.col("end") - F.length("span"))
+             .withColumn("digits", F.regexp_replace("span", "[^0-9]", "")))
     found = found.select(
         "row", "place", "start", "end", F.when(votes("format"), 1).otherwise(-1).alias("format"),
-        F.when(votes("gazetteer"), 1).otherwise(-1).alias("gazetteer"), F.when(votes("context"), 1).otherwise(0).alias("context"),
+        F.when(votes("gazetteer"), 1).otherwise(-1).alias("gazetteer"),
+                         F.when(votes("context"), 1).otherwise(0).alias("context"),
         F.least(F.length("span"), F.lit(64)).alias("length"))
     found.write.parquet(f"{folder}/spans")
     found = spark.read.parquet(f"{folder}/spans")
 
     features = [*LABELERS, "length"]
-    counted = [r.asDict() for r in found.groupBy(*features).agg(F.count("*").alias("count")).orderBy(*features).collect()]
-    certain = F.col("place").isin([i for i, kind in enumerate(KINDS) if kind.certain]) & (F.col("format") == 1)
+    counted = [r.asDict() for r in found.groupBy(*features).agg(F.count("*").alias("count"))
+               .orderBy(*features).collect()]
+    certain = F.col("place").isin([i for i, kind in enumerate(KINDS)
+                                   if kind.certain]) & (F.col("format") == 1)
     if counted:
         likely = estimate(counted)
         labelled = constant_table(
@@ -145,13 +160,18 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text: str = "
                     for p, x in zip(counted, likely) for label, weight in ((1.0, x), (0.0, 1 - x))],
             ", ".join(f"`{f}` double" for f in features) + ", label double, weight double")
         assembler = VectorAssembler(inputCols=features, outputCol="features")
-        classifier = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(assembler.transform(labelled))
+        classifier = LogisticRegression(weightCol="weight", regParam=1e-3,
+                                        maxIter=50).fit(assembler.transform(labelled))
         weights, intercept = classifier.coefficients.toArray().tolist(), float(classifier.intercept)
         logit = sum((F.col(f) * w for f, w in zip(features, weights)), F.lit(intercept))
         found = found.where(certain | (1 / (1 + F.exp(-logit)) >= threshold) & (F.col("format") == 1))
     spans = found.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), F.col("place") + 1).alias("kind"),
-                                                                          "start", "end", certain.alias("certain")))).alias("spans"))
-    return rows.select("row", "own").join(spans, "row", "left").select("own.*", F.expr("coalesce(spans, array())").alias("spans"))
+                                                                          "start", "end",
+                                                                          certain.alias("certain"))))
+                                     .alias("spans"))
+    return rows.select("row", "own").join(spans, "row",
+                                          "left").select("own.*", F.expr("coalesce(spans, array())")
+                                                         .alias("spans"))
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,9 +188,15 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> Da
 
     def add(done: Column, span: Column) -> Column:
         between = F.substring(text, (done.at + 1).cast("int"), (span.start - done.at).cast("int"))
-        return F.struct(F.when(span.start < done.at, done.text).otherwise(F.concat(done.text, between, F.lit("["), F.upper(span.kind), F.lit("]"))).alias("text"),
+        return F.struct(F.when(span.start < done.at, done.text)
+                        .otherwise(F.concat(done.text, between, F.lit("["), F.upper(span.kind), F.lit("]")))
+                        .alias("text"),
                         F.greatest(done.at, span.end).alias("at"))
 
-    by_start = F.array_sort("_spans", lambda a, b: F.when(a.start != b.start, F.signum(a.start - b.start)).otherwise(F.signum(b.end - a.end)).cast("int"))
-    redacted = F.aggregate(by_start, start, add, lambda done: F.concat(done.text, F.substring(text, (done.at + 1).cast("int"), 2**31 - 1)))
-    return keyed.join(found, list(keys), "left").withColumn(text, F.coalesce(redacted, F.col(text))).select(docs.columns)
+    by_start = F.array_sort("_spans", lambda a, b: F.when(a.start != b.start, F.signum(a.start - b.start))
+                            .otherwise(F.signum(b.end - a.end)).cast("int"))
+    redacted = F.aggregate(by_start, start, add,
+                           lambda done: F.concat(done.text, F.substring(text, (done.at + 1).cast("int"),
+                                                                        2**31 - 1)))
+    return keyed.join(found, list(keys),
+                      "left").withColumn(text, F.coalesce(redacted, F.col(text))).select(docs.columns)

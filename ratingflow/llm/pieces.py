@@ -53,7 +53,8 @@ class PieceCoder:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         self.byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        normal = [i for i in ids
+                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary has no pieces for single bytes, so it cannot hold every text")
         scores = {model.id_to_piece(i): (model.get_score(i), i) for i in normal}
@@ -67,7 +68,8 @@ class PieceCoder:
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
         # where no piece crosses a limit of these patterns, the best path to it is final there
-        self.segments = next((p for p in (LETTER_RUNS, SPACED_WORDS) if all(len(p.findall(x)) == 1 for x in scores)), None)
+        self.segments = next((p for p in (LETTER_RUNS, SPACED_WORDS)
+                              if all(len(p.findall(x)) == 1 for x in scores)), None)
         self.known = _KnownWords(self)
 
     def search(self, text: str) -> Iterator[list[int]]:
@@ -104,7 +106,8 @@ class PieceCoder:
             ids.append(-1)
             if place >= 2 * width:
                 # every path that goes on passes one of the places that are open now
-                places = {end for end in range(at + 1, at + width + 1) if end <= len(text) and best[end - final] > NEVER}
+                places = {end for end in range(at + 1, at + width + 1)
+                          if end <= len(text) and best[end - final] > NEVER}
                 while len(places) > 1:
                     latest = max(places)
                     places.remove(latest)
@@ -134,7 +137,8 @@ class PieceCoder:
         out, end = [], size
         while end:
             at = begins[end]
-            out += [ids[end]] if ids[end] >= 0 else [self.byte_ids[b] for b in reversed(word[at:end].encode())]
+            out += [ids[end]] if ids[end] >= 0 else [self.byte_ids[b]
+                                                     for b in reversed(word[at:end].encode())]
             end = at
         return out[::-1]
 
@@ -186,9 +190,11 @@ def _mapped(docs: DataFrame, column: str, new: dict[str, str], work) -> DataFram
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.column(len(columns)))], [*columns, *new])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.column(len(columns)))],
+                                                 [*columns, *new])
 
-    return kept.select(*columns, column).mapInArrow(run, ", ".join([*kinds, *(f"`{c}` {k}" for c, k in new.items())]))
+    return kept.select(*columns, column).mapInArrow(run, ", ".join([*kinds, *(f"`{c}` {k}"
+                                                                              for c, k in new.items())]))
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:

@@ -11,7 +11,8 @@ from ..session import fresh_state_path
 from . import decontamination, kneser_ney, language_id, license_scan, personal_data, pieces, simhash, top_k, url_rules
 
 #: Which hosts and paths are wanted: the most specific rule decides.
-SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+              "net/fr/": "block"}
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,7 +33,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold("doc_id", 7) == 2, F.lit(False))
     model = kneser_ney.train(docs.where(~held_out), fresh_state_path(spark, "bigrams"))
     scored = kneser_ney.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score", "perplexity")
 
 
@@ -49,8 +51,11 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     found = license_scan.scan_licenses(_read(spark, data_dir, "documents"))
     starts = F.col("phrases.start")
     return found.select(
-        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
-        F.array_max(starts).alias("last_word"), F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+                        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",")
+                        .alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
 
 
@@ -59,12 +64,14 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     site = [url_rules.UrlRule(f"||{name}", verdict, level=1) for name, verdict in SITE_RULES.items()]
     judged = url_rules.judge_urls(_read(spark, data_dir, "pages"), [*site, *url_rules.PAGE_RULES])
     name = F.substring("pattern", 3, 10_000)
-    return judged.select("page_id", "host", "path", F.when(name.isin(list(SITE_RULES)), name).alias("rule"), "verdict", "pattern")
+    return judged.select("page_id", "host", "path", F.when(name.isin(list(SITE_RULES)), name).alias("rule"),
+                         "verdict", "pattern")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, and where."""
-    return decontamination.contaminated(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return decontamination.contaminated(_read(spark, data_dir, "documents"),
+                                        _read(spark, data_dir, "benchmark"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [k.name for k in personal_data.KINDS if k.certain]
     base = F.filter("spans", lambda s: s.certain)
     count = lambda name: F.size(F.filter(base, lambda s: s.kind == name)).cast("long").alias(f"n_{name}")
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start,
+                                                                                 s.end)), ",")
     return found.select(
         "doc_id", *map(count, names),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
@@ -87,7 +95,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = simhash.near_duplicates(_read(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
-    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

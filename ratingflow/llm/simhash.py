@@ -38,11 +38,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     starts = np.concatenate([[0], ends[:-1] + 1])
     k = min(shingle_words, len(words))
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[i:j], SEED) for i, j in zip(starts[:len(words) - k + 1].tolist(), ends[k - 1:].tolist())],
+    hashes = np.array([digest(joined[i:j], SEED)
+                       for i, j in zip(starts[:len(words) - k + 1].tolist(), ends[k - 1:].tolist())],
                       dtype=">u8")
     votes = np.zeros(64, dtype=np.int64)
     for i in range(0, len(hashes), 1 << 16):
-        votes += np.unpackbits(hashes[i:i + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        votes += np.unpackbits(hashes[i:i + (1 << 16)].view(np.uint8).reshape(-1, 8),
+                               axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big")
 
 
@@ -51,10 +53,13 @@ def fingerprints(docs: DataFrame, id_column: str, text: str, shingle_words: int)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["id", "fingerprint"])
+            values = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column(1)],
+                              dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
+                                             ["id", "fingerprint"])
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text)).mapInArrow(hashed, "id long, fingerprint long")
+    return docs.select(F.col(id_column).cast("long"),
+                       F.col(text)).mapInArrow(hashed, "id long, fingerprint long")
 
 
 def distance(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -77,7 +82,8 @@ def grow_tree(sample: np.ndarray, leaves: int) -> list[tuple[np.uint64, int, int
                 inner = d <= radius
             nodes.append(None)
             at = len(nodes) - 1
-            nodes[at] = (pivot, radius, grow(own[inner], leaves // 2), grow(own[~inner], leaves - leaves // 2))
+            nodes[at] = (pivot, radius, grow(own[inner], leaves // 2),
+                         grow(own[~inner], leaves - leaves // 2))
             return at
         shards += 1
         return -shards
@@ -107,7 +113,8 @@ def route(tree: list, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np
         down(outer, rows[beyond], (home & (d > radius))[beyond])
 
     down(0 if tree else -1, np.arange(len(values)), np.ones(len(values), dtype=bool))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int), np.empty(0, bool))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int),
+                                                                        np.empty(0, bool))
 
 
 class _Groups:
@@ -142,7 +149,8 @@ def shard_links(values: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarr
     def split(own: np.ndarray, others: np.ndarray) -> None:
         if len(own) > LEAF_ROWS:
             pivot = values[own[len(own) // 2]]
-            d, far = distance(values[own], pivot).astype(np.int64), distance(values[others], pivot).astype(np.int64)
+            d, far = distance(values[own], pivot).astype(np.int64), distance(values[others],
+                                                                             pivot).astype(np.int64)
             radius = int(np.median(d))
             radius -= int((d <= radius).all())
             split(own[d <= radius], others[far <= radius + max_bits])
@@ -183,19 +191,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         for batch in batches:
             rows, shard, home = route(tree, batch.column(0).to_numpy().view(np.uint64), max_bits)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shard, pa.int32()), pa.array(home), *[c.take(pa.array(rows)) for c in batch.columns]],
+                [pa.array(shard, pa.int32()), pa.array(home),
+                 *[c.take(pa.array(rows)) for c in batch.columns]],
                 ["shard", "home", "fingerprint", "id"])
 
     def linked(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id", ignore_index=True)
         ids = shard["id"].to_numpy()
-        root = shard_links(shard["fingerprint"].to_numpy().view(np.uint64), shard["home"].to_numpy(), max_bits)
+        root = shard_links(shard["fingerprint"].to_numpy().view(np.uint64), shard["home"].to_numpy(),
+                           max_bits)
         more = root != np.arange(len(root))
         return pd.DataFrame({"a": ids[more], "b": ids[root[more]]})
 
-    links = (distinct.select("fingerprint", "id").mapInArrow(routed, "shard int, home boolean, fingerprint long, id long")
+    links = (distinct.select("fingerprint", "id")
+             .mapInArrow(routed, "shard int, home boolean, fingerprint long, id long")
              .groupBy("shard").applyInPandas(linked, "a long, b long"))
     groups = connected_components(links)
     of = distinct.join(groups, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return found.join(of, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return found.join(of, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint",
+                                                        "component_id")

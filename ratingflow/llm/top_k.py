@@ -43,7 +43,8 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64  # sums without rounding
     square = [(v ** 2).sum(axis=1) for v in (q, x)]
     q, x = q.astype(exact), x.astype(exact)
-    q_far, x_far = (np.stack(t["far"]).astype(np.float32).reshape(len(t), -1).T for t in (queries, candidates))
+    q_far, x_far = (np.stack(t["far"]).astype(np.float32).reshape(len(t), -1).T
+                    for t in (queries, candidates))
     ids, rows = candidates["id"].to_numpy(), candidates["row"].to_numpy()
     out = [empty]
     for i in range(0, len(q), TOGETHER):
@@ -70,12 +71,15 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
                 mine = mine[scores[mine] >= np.partition(scores[mine], -k)[-k]]
             mine = mine[np.lexsort((mine, -scores[mine]))[:k]]
             best = left[mine]
-            out.append(pd.DataFrame({"query": queries["id"].iat[i + j], "query_row": queries["row"].iat[i + j], "id": ids[best], "row": rows[best],
+            out.append(pd.DataFrame({"query": queries["id"].iat[i + j],
+                                     "query_row": queries["row"].iat[i + j], "id": ids[best],
+                                     "row": rows[best],
                                      "score": scores[mine].astype(np.int64)}))
     return pd.concat(out)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
+            vector: str = "embedding",
             scale: int = 64) -> DataFrame:
     """(query_id, rank, id, score): for each row where ``is_query`` holds, the ``k`` highest inner products.
 
@@ -85,11 +89,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
     """
     spark = vectors.sparkSession
     folder = fresh_state_path(spark, "top-k")
-    usable = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("x"),
+    usable = vectors.select(F.col(id_column).cast("long").alias("id"),
+                            F.col(vector).cast("array<double>").alias("x"),
                             F.coalesce(is_query, F.lit(False)).alias("asks"))
     usable = usable.where("id is not null and x is not null and forall(x, v -> v is not null and abs(v) < double('inf') and not isnan(v))")
-    usable = usable.select("id", "asks", F.expr(f"transform(x, v -> cast(floor({scale} * v) as long))").alias("vector"))
-    pivots = [r.vector for r in usable.orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).select("vector").collect()]
+    usable = usable.select("id", "asks",
+                           F.expr(f"transform(x, v -> cast(floor({scale} * v) as long))").alias("vector"))
+    pivots = [r.vector for r in usable.orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).select("vector")
+              .collect()]
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,7 +106,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
                 yield batch.assign(far=list(np.sqrt(((x[:, None, :] - p[None]) ** 2).sum(axis=2))))
 
     (usable.withColumn("row", F.monotonically_increasing_id()).select("id", "asks", "row", "vector")
-     .mapInPandas(measured, "id long, asks boolean, row long, vector array<long>, far array<double>").write.parquet(folder))
+     .mapInPandas(measured, "id long, asks boolean, row long, vector array<long>, far array<double>")
+     .write.parquet(folder))
     points = spark.read.parquet(folder)
     n, asking = points.agg(F.count("*"), F.count_if("asks")).first()
     candidate_blocks, query_blocks = max(1, -(-n // CANDIDATE_BLOCK)), max(1, -(-asking // QUERY_BLOCK))
@@ -111,8 +119,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str =
 
     queries = dealt(points.where("asks"), "query_block", query_blocks, "candidate_block", candidate_blocks)
     candidates = dealt(points, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    found = (queries.groupBy("query_block", "candidate_block").cogroup(candidates.groupBy("query_block", "candidate_block"))
-             .applyInPandas(lambda a, b: best_of_block(a, b, k), "query long, query_row long, id long, row long, score long"))
+    found = (queries.groupBy("query_block", "candidate_block")
+             .cogroup(candidates.groupBy("query_block", "candidate_block"))
+             .applyInPandas(lambda a, b: best_of_block(a, b, k),
+                            "query long, query_row long, id long, row long, score long"))
     order = Window.partitionBy("query", "query_row").orderBy(F.desc("score"), "id", "row")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_column), "score"))

@@ -29,8 +29,10 @@ class UrlRule(NamedTuple):
 
 #: Pages that hold forms, listings or files, and no text of their own.
 PAGE_RULES = (
-    UrlRule("/login^", "block"), UrlRule("/signup^", "block"), UrlRule("/cart^", "block"), UrlRule("/checkout^", "block"),
-    UrlRule("/search?", "block"), UrlRule("/wp-admin/", "block"), UrlRule("/cgi-bin/", "block"), UrlRule("/feed^", "block"),
+    UrlRule("/login^", "block"), UrlRule("/signup^", "block"), UrlRule("/cart^", "block"),
+              UrlRule("/checkout^", "block"),
+    UrlRule("/search?", "block"), UrlRule("/wp-admin/", "block"), UrlRule("/cgi-bin/", "block"),
+              UrlRule("/feed^", "block"),
     UrlRule("||ads.*^", "block"), UrlRule("||doubleclick.net^", "block"),
 )
 
@@ -55,7 +57,8 @@ def whole_words(pattern: str) -> list[str]:
     return words
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule] | tuple[UrlRule, ...], id_column: str = "page_id", url: str = "url",
+def judge_urls(pages: DataFrame, rules: list[UrlRule] | tuple[UrlRule, ...], id_column: str = "page_id",
+               url: str = "url",
                default: str = "allow") -> DataFrame:
     """(id, host, path, pattern, verdict) for every row of ``pages``.
 
@@ -64,8 +67,10 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] | tuple[UrlRule, ...], id_
     fits it. Without a fitting rule the pattern is null and the verdict ``default``. Repeated rows and null ids are kept.
     """
     spark = pages.sparkSession
-    part = lambda group: F.coalesce(F.regexp_extract(F.col(url), r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$", group), F.lit(""))
-    parts = pages.select(F.col(id_column).alias("id"), F.translate(part(1), UPPER, LOWER).alias("host"), part(2).alias("path"),
+    part = lambda group: F.coalesce(F.regexp_extract(F.col(url), r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$", group),
+                                    F.lit(""))
+    parts = pages.select(F.col(id_column).alias("id"), F.translate(part(1), UPPER, LOWER).alias("host"),
+                         part(2).alias("path"),
                          part(3).alias("more"), F.monotonically_increasing_id().alias("row"))
     address = F.concat("host", "path", "more")
     # the empty word is in every address, for rules without a whole word
@@ -74,13 +79,19 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] | tuple[UrlRule, ...], id_
     counts = {}
     if used:
         held = parts.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, used)))).alias("word"))
-        counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}  # a row for each word of the rules
-    filed = [{"word": min(whole_words(r.pattern), key=lambda w: (counts.get(w, 0), w), default=""), "expression": expression(r.pattern),
-              "level": r.level, "size": len(r.pattern), "pattern": r.pattern, "verdict": r.verdict} for r in rules]
-    index = constant_table(spark, filed, "word string, expression string, level int, size int, pattern string, verdict string")
+        counts = {r.word: r["count"]
+                  for r in held.groupBy("word").count().collect()}  # a row for each word of the rules
+    filed = [{"word": min(whole_words(r.pattern), key=lambda w: (counts.get(w, 0), w), default=""),
+              "expression": expression(r.pattern),
+              "level": r.level, "size": len(r.pattern), "pattern": r.pattern, "verdict": r.verdict}
+             for r in rules]
+    index = constant_table(spark, filed,
+                           "word string, expression string, level int, size int, pattern string, verdict string")
     fits = F.when((F.col("address") != "") & F.expr("address rlike expression"),
                   F.struct(F.col("level"), F.col("size"), F.col("pattern"), F.col("verdict")))
     # all words of a row are in one task, so partial aggregation leaves one row for each address
-    return (parts.select("row", "id", "host", "path", address.alias("address"), F.explode(words).alias("word"))
+    return (parts.select("row", "id", "host", "path", address.alias("address"),
+                         F.explode(words).alias("word"))
             .join(index, "word", "left").groupBy("row", "id", "host", "path").agg(F.max(fits).alias("best"))
-            .select(F.col("id").alias(id_column), "host", "path", "best.pattern", F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+            .select(F.col("id").alias(id_column), "host", "path", "best.pattern",
+                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

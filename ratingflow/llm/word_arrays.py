@@ -76,7 +76,8 @@ def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE,
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
-        text, hashes = _words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], separators)
+        text, hashes = _words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first],
+                              separators)
         yield Block(first, last, text, hashes)
         first = last
 

@@ -14,7 +14,8 @@ def arc(version, *records, packed=True):
     about = f"{version} 0 Example\n{ARC_FIELDS[version]}\n\n".encode()
     more = b"" if version == "1" else b"200 - - 0 - "
     lines = [b"filedesc://x.arc 0.0.0.0 20010101000000 text/plain " + more + b"%d\n" % len(about) + about]
-    lines += [b"%s 192.0.2.1 %s text/html %s%d\n%s" % (url.encode(), date.encode(), more, len(block), block) for url, date, block in records]
+    lines += [b"%s 192.0.2.1 %s text/html %s%d\n%s" % (url.encode(), date.encode(), more, len(block), block)
+              for url, date, block in records]
     return (b"".join(gzip.compress(x + b"\n") for x in lines)) if packed else b"\n".join(lines)
 
 
@@ -24,10 +25,15 @@ def http(payload):
 
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_header_lines_of_both_versions(version):
-    file = arc(version, ("http://a/b c", "20020304050607", http(b"x\ny")), ("dns:a", "2002", b"1.2.3.4"), packed=False)
+    file = arc(version, ("http://a/b c", "20020304050607", http(b"x\ny")), ("dns:a", "2002", b"1.2.3.4"),
+               packed=False)
     about, page, dns = read_arc(io.BufferedReader(io.BytesIO(file)))
     assert about.url == "filedesc://x.arc"
-    assert (page.url, page.ip, page.date, page.content_type, page.block, page.cut) == ("http://a/b c", "192.0.2.1", "20020304050607", "text/html", http(b"x\ny"), False)
+    assert (page.url, page.ip, page.date, page.content_type, page.block, page.cut) == ("http://a/b c",
+                                                                                       "192.0.2.1",
+                                                                                       "20020304050607",
+                                                                                       "text/html",
+                                                                                       http(b"x\ny"), False)
     assert (dns.url, dns.number, dns.block) == ("dns:a", 2, b"1.2.3.4")
 
 
@@ -45,16 +51,22 @@ def test_dates():
 
 def test_files_come_back_as_warc(spark, tmp_path):
     small = b"tiny"
-    files = {"a": arc("1", ("http://a/2", "20020102000000", http(PAGE)), ("http://a/s", "20020101000000", http(small)), ("http://a/t", "20020101000000", http(small))),
-             "b": arc("2", ("http://b/1", "20020101000000", http(PAGE)), ("dns:b", "20020101000000", PAGE), packed=False), "c": b""}
+    files = {"a": arc("1", ("http://a/2", "20020102000000", http(PAGE)),
+                      ("http://a/s", "20020101000000", http(small)),
+                      ("http://a/t", "20020101000000", http(small))),
+             "b": arc("2", ("http://b/1", "20020101000000", http(PAGE)), ("dns:b", "20020101000000", PAGE),
+                      packed=False), "c": b""}
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
     paths = spark.createDataFrame([(str(tmp_path / n),) for n in [*files, "a"]] + [(None,)], "path string")
     new = spark.createDataFrame(convert_archives(paths, str(tmp_path / "out")).collect())
     got = {r.url: r for r in read_archives(new).where("record_type <> 'warcinfo'").collect()}
-    assert {u: r.record_type for u, r in got.items()} == {"http://a/2": "revisit", "http://a/s": "response", "http://a/t": "response", "http://b/1": "response", "dns:b": "resource"}
+    assert {u: r.record_type for u, r in got.items()} == {"http://a/2": "revisit", "http://a/s": "response",
+                                                          "http://a/t": "response", "http://b/1": "response",
+                                                          "dns:b": "resource"}
     assert got["http://a/2"].refers_to == got["http://b/1"].record_id and got["http://a/2"].payload_bytes == 0
-    assert (got["http://b/1"].payload_bytes, got["http://b/1"].payload_digest) == (len(PAGE), hashlib.sha256(PAGE).hexdigest())
+    assert (got["http://b/1"].payload_bytes,
+            got["http://b/1"].payload_digest) == (len(PAGE), hashlib.sha256(PAGE).hexdigest())
     for row in new.collect():
         with open_archive(row.path) as archive:
             for fields, block in read_warc(archive):

@@ -19,16 +19,20 @@ def test_passages_with_changed_words_are_found(spark, documents):
     for i in (6, 13, 21):
         changed[i] = "other"
     part = PASSAGE[10:25]
-    rows = [(1, " ".join(words(50, "a") + PASSAGE + words(20, "b"))), (2, "! ".join(words(7, "c") + changed).upper()),
-            (3, " ".join(part + words(100, "d"))), (4, " ".join(words(200, "e"))), (5, " ".join(PASSAGE[:9] + words(50, "f"))),
+    rows = [(1, " ".join(words(50, "a") + PASSAGE + words(20, "b"))),
+            (2, "! ".join(words(7, "c") + changed).upper()),
+            (3, " ".join(part + words(100, "d"))), (4, " ".join(words(200, "e"))),
+            (5, " ".join(PASSAGE[:9] + words(50, "f"))),
             (6, " ".join(x for pair in zip(PASSAGE, words(30, "g")) for x in pair))]
-    got = {r.doc_id: tuple(r)[1:] for r in contaminated(documents(rows), items(spark, " ".join(PASSAGE), None, "")).collect()}
+    got = {r.doc_id: tuple(r)[1:]
+           for r in contaminated(documents(rows), items(spark, " ".join(PASSAGE), None, "")).collect()}
     assert got == {1: (0, 50, 30, 30), 2: (0, 7, 30, 27), 3: (0, 0, 15, 15)}
 
 
 def test_masks_survive_any_changed_word_in_a_short_passage():
     for changed in range(13):
-        assert any(not 0 <= changed - start < len(m) or m[changed - start] == "0" for m in MASKS for start in range(14 - len(m)))
+        assert any(not 0 <= changed - start < len(m) or m[changed - start] == "0" for m in MASKS
+                   for start in range(14 - len(m)))
 
 
 def test_longest_overlap_equals_a_search_of_all_stretches():
@@ -36,7 +40,8 @@ def test_longest_overlap_equals_a_search_of_all_stretches():
     for _ in range(300):
         doc, item, shift = r.integers(0, 3, r.integers(1, 25)), r.integers(0, 3, r.integers(1, 15)), int(r.integers(-10, 20))
         equal = [j for j in range(len(item)) if 0 <= j + shift < len(doc) and item[j] == doc[j + shift]]
-        lengths = [b - a + 1 for x, a in enumerate(equal) for y, b in enumerate(equal[x:]) if y + 1 >= 0.8 * (b - a + 1) - 1e-9]
+        lengths = [b - a + 1 for x, a in enumerate(equal)
+                   for y, b in enumerate(equal[x:]) if y + 1 >= 0.8 * (b - a + 1) - 1e-9]
         assert best_overlap(doc, item, shift, 0.8)[1] == max(lengths, default=0)
 
 

@@ -32,16 +32,19 @@ class PlainModel:
             return low
         n = self.after[a]
         total = sum(n.values())
-        return max(n.get(b, 0) - self.d[min(n.get(b, 0), 3)], 0) / total + sum(self.d[min(x, 3)] for x in n.values()) / total * low
+        return max(n.get(b, 0) - self.d[min(n.get(b, 0), 3)],
+                   0) / total + sum(self.d[min(x, 3)] for x in n.values()) / total * low
 
 
-TRAINING = ["the cat sat on the mat", "the dog sat on the cat", "A dog and a cat", None, "", "on the mat the cat sat", "the the the the the"]
+TRAINING = ["the cat sat on the mat", "the dog sat on the cat", "A dog and a cat", None, "",
+            "on the mat the cat sat", "the the the the the"]
 
 
 def test_scores_equal_a_plain_model(spark, documents):
     model = train(documents(list(enumerate(TRAINING))), fresh_state_path(spark, "lm"))
     plain = PlainModel(TRAINING)
-    rows = [(1, "the cat sat"), (2, "a zebra sat on the dog"), (3, None), (4, ""), (None, "the cat sat"), (1, "the cat sat")]
+    rows = [(1, "the cat sat"), (2, "a zebra sat on the dog"), (3, None), (4, ""), (None, "the cat sat"),
+            (1, "the cat sat")]
     got = score_texts(documents(rows).withColumnRenamed("source", "score"), model).collect()
     assert len(got) == len(rows)
     texts = {(i, len(t or "")): t for i, t in rows}
@@ -51,7 +54,8 @@ def test_scores_equal_a_plain_model(spark, documents):
         base = sum(math.log10((plain.words[x] + 1) / (plain.words.total() + len(plain.words) + 1)) for x in t)
         assert r.base_score == pytest.approx(base)
         assert (r.n_tokens, r.n_known) == (len(t), sum(x in plain.words for x in t))
-    assert (model.tokens, model.words, model.pairs) == (plain.words.total(), len(plain.words), len(plain.pairs))
+    assert (model.tokens, model.words, model.pairs) == (plain.words.total(), len(plain.words),
+                                                        len(plain.pairs))
 
 
 def test_probabilities_after_a_word_sum_to_one():
@@ -63,7 +67,8 @@ def test_probabilities_after_a_word_sum_to_one():
 def test_held_out_texts_score_better_than_by_single_words(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = train(docs.where("doc_id % 5 <> 0"), fresh_state_path(spark, "lm"))
-    total = score_texts(docs.where("doc_id % 5 = 0"), model).agg({"score": "sum", "base_score": "sum"}).first().asDict()
+    total = score_texts(docs.where("doc_id % 5 = 0"),
+                        model).agg({"score": "sum", "base_score": "sum"}).first().asDict()
     assert total["sum(score)"] > total["sum(base_score)"]
 
 

@@ -2,8 +2,10 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.language_id import fit, identify
 
-LINES = {"en": ["the quick dog and the lazy cat were here", "this is what they said about the house", "where there is a will there is a way"],
-         "de": ["der schnelle hund und die faule katze waren hier", "das ist was sie über das haus sagten", "wo ein wille ist ist auch ein weg"]}
+LINES = {"en": ["the quick dog and the lazy cat were here", "this is what they said about the house",
+                "where there is a will there is a way"],
+         "de": ["der schnelle hund und die faule katze waren hier", "das ist was sie über das haus sagten",
+                "wo ein wille ist ist auch ein weg"]}
 
 
 def test_accuracy_on_held_out_documents(spark, medium_dir):
@@ -15,7 +17,8 @@ def test_accuracy_on_held_out_documents(spark, medium_dir):
 
 
 def test_odd_rows(documents, odd_rows):
-    model = fit(documents([(i, t, lang) for lang, texts in LINES.items() for i, t in enumerate(texts)] + [(9, None, "en"), (9, "who knows", None)]))
+    model = fit(documents([(i, t, lang) for lang, texts in LINES.items()
+                           for i, t in enumerate(texts)] + [(9, None, "en"), (9, "who knows", None)]))
     rows = [*odd_rows, (10, "1234 ... 5678"), (11, "und die katze"), (12, "and the dog")]
     got = {r.doc_id: r for r in identify(documents(rows).withColumn("score", F.lit("x")), model).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3, 10, 11, 12)] == ["und"] * 4 + ["de", "en"]

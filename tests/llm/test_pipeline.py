@@ -8,15 +8,18 @@ import corpus_pipeline
 
 def test_stages_drop_and_mend_documents(spark, documents, odd_rows, tmp_path):
     passage = " ".join(f"question{i}" for i in range(20))
-    spark.createDataFrame([(0, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(0, passage)],
+                          "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = "the house and the garden were near the sea"
-    rows = [(10, clean, "en"), (11, clean, "en"), (12, "das haus und der garten waren an der see", "de"), (13, "and then " + passage, "en"),
+    rows = [(10, clean, "en"), (11, clean, "en"), (12, "das haus und der garten waren an der see", "de"),
+            (13, "and then " + passage, "en"),
             (14, "write to someone@example.com about the house", None), (15, "12345", "en"), *odd_rows]
     docs = documents(rows)
     columns = docs.columns
     for (_, stage), gone in zip(corpus_pipeline.STAGES[:4], ({1, 2, 3, 15}, {11}, {13}, set())):
         before = {r.doc_id for r in docs.collect()}
-        stage(spark, docs, str(tmp_path)).write.parquet(path := str(tmp_path / f"docs-{len(before)}-{len(gone)}"))
+        stage(spark, docs,
+              str(tmp_path)).write.parquet(path := str(tmp_path / f"docs-{len(before)}-{len(gone)}"))
         docs = spark.read.parquet(path)
         assert docs.columns == columns and before - {r.doc_id for r in docs.collect()} == gone
     (mended,) = docs.where("doc_id = 14").collect()

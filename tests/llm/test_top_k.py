@@ -8,10 +8,13 @@ from ratingflow.llm import top_k
 
 def plain(rows, k):
     out = []
-    good = [(i, [math.floor(64 * x) for x in v]) for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    good = [(i, [math.floor(64 * x) for x in v])
+            for i, v in rows
+            if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     for place, (q, a) in enumerate(good):
         if q % 2 == 0:
-            scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for other, (i, b) in enumerate(good) if other != place)
+            scores = sorted((-sum(x * y for x, y in zip(a, b)), i)
+                            for other, (i, b) in enumerate(good) if other != place)
             out += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:k])]
     return sorted(out)
 
@@ -22,7 +25,8 @@ def test_equals_brute_force_over_many_blocks(spark, monkeypatch):
     r = random.Random(3)
     rows = [(i, [r.gauss(i % 3, 0.3) for _ in range(5)]) for i in range(300)]
     rows += [(i, rows[4][1]) for i in range(300, 330)]  # ties
-    rows += [(400, None), (401, []), (402, [1.0, None]), (404, [math.inf]), (406, [math.nan]), (None, [1.0]), (408, [2.0]), (4, rows[4][1]), (410, [1e9] * 5)]
+    rows += [(400, None), (401, []), (402, [1.0, None]), (404, [math.inf]), (406, [math.nan]), (None, [1.0]),
+             (408, [2.0]), (4, rows[4][1]), (410, [1e9] * 5)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("a"))
     got = sorted(map(tuple, top_k.nearest(table, F.col("vec_id") % 2 == 0, k=6).collect()))
     assert got == plain(rows, 6)
