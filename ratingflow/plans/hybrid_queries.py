@@ -264,7 +264,8 @@ def without_profile_ratings(user_side: DataFrame, business_side: DataFrame,
     users = user_side.drop("user_average_stars", "user_review_count").join(
         own(model.user_means, "user_id", "user_average_stars", "user_review_count"), "user_id", "full_outer")
     businesses = business_side.drop("business_stars", "business_review_count").join(
-        own(model.business_means, "business_id", "business_stars", "business_review_count"), "business_id", "full_outer")
+        own(model.business_means, "business_id", "business_stars", "business_review_count"), "business_id",
+                                                                                    "full_outer")
     return users, businesses
 
 

@@ -143,8 +143,10 @@ def test_held_out_ratings_reach_no_input_of_their_prediction(spark):
         valid = spark.createDataFrame(rows, "line_no BIGINT, user_id STRING, business_id STRING, rating DOUBLE")
         training, _ = hybrid_queries.holdout_split(valid)
         model = cf.CfModel.from_valid(training)
-        users = spark.createDataFrame([("u1", own, 9)], "user_id STRING, user_average_stars DOUBLE, user_review_count BIGINT")
-        businesses = spark.createDataFrame([("b6", own, 9)], "business_id STRING, business_stars DOUBLE, business_review_count BIGINT")
+        users = spark.createDataFrame([("u1", own, 9)],
+                                      "user_id STRING, user_average_stars DOUBLE, user_review_count BIGINT")
+        businesses = spark.createDataFrame([("b6", own, 9)],
+                                           "business_id STRING, business_stars DOUBLE, business_review_count BIGINT")
         found = [training, model.matrix, *hybrid_queries.without_profile_ratings(users, businesses, model)]
         return [sorted(map(str, table.collect())) for table in found]
 
@@ -163,7 +165,8 @@ def test_reports_of_the_hybrid_agree(spark, small_dir, monkeypatch):
 
 def test_a_stopped_fit_goes_on(spark, small_dir):
     settings = mdl.BoostSettings(n_trees=5, max_depth=2, learning_rate=0.2, min_rows_per_leaf=20)
-    log = hybrid_queries.train_rating_model_checkpointed(spark, small_dir, settings=settings, trees_per_round=1).toPandas()
+    log = hybrid_queries.train_rating_model_checkpointed(spark, small_dir, settings=settings,
+                                                         trees_per_round=1).toPandas()
     assert len(log) == 5 and log.iloc[:, 1].tolist() == [1, 2, 3, 4, 5]
 
 
