@@ -156,6 +156,10 @@ STREAM_REFRESH_SIMILARITY_SQL = "WITH " + MERGED_CF_CTES + """
 SELECT business_a, business_b, n_common, weight FROM m_sim
 """
 
+# A cell whose rating was set to NULL is no rating here.
+STREAM_INCREMENTAL_SIMILARITY_SQL = STREAM_REFRESH_SIMILARITY_SQL.replace(
+    "FROM merged)", "FROM merged WHERE rating IS NOT NULL)")
+
 STREAM_RESCORE_REQUESTS_SQL = "WITH " + MERGED_CF_CTES + """
 SELECT q.line_no, q.user_id, q.business_id, coalesce(r.fallback, s.cf_score, 3.0) AS cf_score
 FROM req q JOIN m_routed r ON r.user_id = q.user_id AND r.business_id = q.business_id
