@@ -37,7 +37,11 @@ class CfModel:
         """
         path = fresh_state_path(valid.sparkSession, "rating_cells")
         mx.rating_cells(valid).write.parquet(path)
-        cells = valid.sparkSession.read.parquet(path)
+        return CfModel.from_cells(valid.sparkSession.read.parquet(path))
+
+    @staticmethod
+    def from_cells(cells: DataFrame) -> "CfModel":
+        """From a stored table of ``matrix.rating_cells``."""
         matrix = cells.select("user_id", "business_id", "rating", "n_rows")
         return CfModel(matrix=matrix, business_means=mx.cell_means(cells, "business_id"),
                        user_means=mx.cell_means(cells, "user_id"), degrees=mx.business_degrees(matrix))

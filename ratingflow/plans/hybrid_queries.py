@@ -69,7 +69,7 @@ def training_features(spark: SparkSession, data_dir: str, leave_self_out: bool =
                                   ["line_no", "user_id", "business_id", "label"])
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, payload: dict) -> str:
+def fingerprint(spark: SparkSession, data_dir: str, payload: dict) -> str:
     """Hash of the training inputs (paths, sizes, modification times) and the payload."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -109,7 +109,7 @@ def fitted_model(spark: SparkSession, data_dir: str, settings: mdl.BoostSettings
     payload = {"settings": settings.as_dict(), "columns": columns}
     if leave_self_out:
         payload["leave_self_out"] = True
-    key = _fingerprint(spark, data_dir, payload)
+    key = fingerprint(spark, data_dir, payload)
     model_path = state_path(spark, "models", key)
     done = f"{model_path}/_COMPLETE"
     if read_marker(spark, done) is not None:
@@ -141,7 +141,7 @@ def in_sample_model_scores(spark: SparkSession, data_dir: str,
                            settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Model score of every training row next to its label."""
     model = fitted_model(spark, data_dir, settings)
-    key = _fingerprint(spark, data_dir, {"settings": (settings or mdl.BoostSettings()).as_dict(),
+    key = fingerprint(spark, data_dir, {"settings": (settings or mdl.BoostSettings()).as_dict(),
                                          "columns": feat.FEATURE_COLUMNS})
     training = spark.read.parquet(state_path(spark, "features", key))
     return mdl.score(model, training, ["line_no", "label"])
