@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ..session import fresh_state_path
 from .word_arrays import PUNCTUATION, mix, word_blocks
 
-#: Places of a span that count. Each mask has eight; together they stand one changed word in any eleven, and many with two.
-MASKS = ("11110110011", "11001111011", "11011011101")
+#: Places of a span that count, seven in each mask. Wherever four fifths of at least 11 words agree, they leave a seed intact.
+MASKS = ("11110111", "11011111", "111111001", "11101001011", "11010001111", "10100110111", "11001010111")
 #: Bits of the table of benchmark seeds: 16 MB, whatever the benchmark's size. Each seed sets two.
 TABLE_BITS = 27
 
@@ -64,7 +64,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
     A passage counts if ``min_words`` words in a row, or a whole benchmark text of fewer, agree in at least
     ``similarity`` of their places. Words are runs of letters and digits, A-Z lower-cased. A benchmark text
-    shorter than a mask is too common to count. There is one row for each document and benchmark text,
+    shorter than every mask is too common to count. There is one row for each document and benchmark text,
     for their longest overlap, ties to the earliest. Rows with a null id or text, and other columns, play no part.
     """
     spark = docs.sparkSession

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -35,6 +37,23 @@ def test_masks_survive_any_changed_word_in_a_short_passage():
                    for start in range(14 - len(m)))
 
 
+def test_masks_leave_a_seed_in_every_similar_passage():
+    for length in range(11, 21):
+        spans = [int(m, 2) << start for m in MASKS for start in range(length - len(m) + 1)]
+        for changed in combinations(range(length), length // 5):
+            places = sum(1 << i for i in changed)
+            assert any(not span & places for span in spans), (length, changed)
+
+
+def test_short_passages_with_two_changed_words_are_found(spark, documents):
+    rows = []
+    for changed in ((1, 2), (4, 6), (5, 7), (5, 10)):
+        text = ["other" if i in changed else word for i, word in enumerate(PASSAGE[:13])]
+        rows.append((len(rows), " ".join(words(9, "a") + text + words(9, "b"))))
+    found = contaminated(documents(rows), items(spark, " ".join(PASSAGE[:13]))).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 0, 9, 13, 11) for i in range(4)]
+
+
 def test_longest_overlap_equals_a_search_of_all_stretches():
     r = np.random.default_rng(5)
     for _ in range(300):
