@@ -21,6 +21,8 @@ from .word_arrays import PUNCTUATION, mix, word_blocks
 
 #: Places of a span that count, seven in each mask. Wherever four fifths of at least 11 words agree, they leave a seed intact.
 MASKS = ("11110111", "11011111", "111111001", "11101001011", "11010001111", "10100110111", "11001010111")
+#: Benchmark texts of fewer words count only word for word: one other word makes a short question another question.
+EXACT_BELOW = 11
 #: Bits of the table of benchmark seeds: 16 MB, whatever the benchmark's size. Each seed sets two.
 TABLE_BITS = 27
 
@@ -63,8 +65,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """(id, item, start_word, n_words, n_equal): the benchmark passages that documents hold.
 
     A passage counts if ``min_words`` words in a row, or a whole benchmark text of fewer, agree in at least
-    ``similarity`` of their places. Words are runs of letters and digits, A-Z lower-cased. A benchmark text
-    shorter than every mask is too common to count. There is one row for each document and benchmark text,
+    ``similarity`` of their places; a benchmark text of 8 to 10 words must agree in all. Words are runs of letters and
+    digits, A-Z lower-cased. A benchmark text shorter than every mask is too common to count. There is one row for each document and benchmark text,
     for their longest overlap, ties to the earliest. Rows with a null id or text, and other columns, play no part.
     """
     spark = docs.sparkSession
@@ -151,7 +153,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
             found = [best_overlap(d, i, s, similarity)
                      for d, i, s in zip(batch["words"], batch["item_words"], batch["shift"])]
             start, words, equal = np.array(found, dtype=np.int64).reshape(-1, 3).T
-            enough = words >= np.minimum(min_words, batch["item_words"].map(len))
+            size = batch["item_words"].map(len)
+            enough = (words >= np.minimum(min_words, size)) & ((size >= EXACT_BELOW) | (equal == size))
             yield pd.DataFrame({"doc": batch["doc"], "item": batch["item"], "start_word": start,
                                 "n_words": words, "n_equal": equal})[enough]
 

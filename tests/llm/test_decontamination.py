@@ -54,6 +54,14 @@ def test_short_passages_with_two_changed_words_are_found(spark, documents):
     assert sorted(tuple(r) for r in found) == [(i, 0, 9, 13, 11) for i in range(4)]
 
 
+def test_benchmark_texts_of_8_to_10_words_are_found_word_for_word(spark, documents):
+    sizes = (7, 8, 9, 10)
+    rows = [(n, " ".join(words(5, "a") + words(n, f"q{n}x") + words(5, "b"))) for n in sizes]
+    rows += [(n + 10, " ".join(words(5, "a") + words(n - 2, f"q{n}x") + ["other", f"q{n}x{n - 1}"])) for n in sizes]
+    found = contaminated(documents(rows), items(spark, *[" ".join(words(n, f"q{n}x")) for n in sizes])).collect()
+    assert sorted(tuple(r) for r in found) == [(n, n - 7, 5, n, n) for n in (8, 9, 10)]
+
+
 def test_longest_overlap_equals_a_search_of_all_stretches():
     r = np.random.default_rng(5)
     for _ in range(300):
