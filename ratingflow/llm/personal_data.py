@@ -63,7 +63,7 @@ KINDS = (
          "length(digits) between 9 and 15",
          r"span rlike '^\\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])'",
          r"before rlike '(tel|phone|call|fax|mobile|cell)\\W*(\\w+\\W+)?$'"),
-    Kind("login", r"""(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}"?[A-Za-z0-9_/+-]{8,200}+"?+""",
+    Kind("login", r"""(?i)(?<![A-Za-z0-9_])(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}"?[A-Za-z0-9_/+-]{8,}+"?+""",
          "span rlike '[0-9]'", "span rlike '(?i)^(password|passwd|pwd|token|secret|api)'",
          r"before rlike '(login|user|account|key)\\W*(\\w+\\W+)?$'", False),
     Kind("local_phone", r"(?<![0-9+)(.-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",

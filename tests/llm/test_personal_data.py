@@ -41,6 +41,12 @@ def test_other_kinds_are_found(documents):
                                                         "219-09-9999"}
 
 
+def test_long_secrets_are_redacted_to_their_end(documents):
+    secret = "Ab3/x+Z9_k" * 36
+    (row,) = redact(documents([(1, f"export session_token {secret[:5]} then token={secret} and go on")])).collect()
+    assert row.text == f"export session_token {secret[:5]} then [LOGIN] and go on"
+
+
 def test_labelers_that_agree_are_believed():
     patterns = [{"format": f, "gazetteer": f, "context": c, "count": n}
                 for f, c, n in ((1, 1, 50), (1, 0, 60), (-1, 0, 200), (-1, 1, 3))]
