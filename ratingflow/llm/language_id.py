@@ -23,6 +23,8 @@ LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 #: Length of the pieces in which a text's n-grams are found. Pieces overlap, so none is missed.
 PIECE_BYTES = 1 << 20
+#: N-grams whose columns are in memory at a time while learning.
+GRAMS_AT_ONCE = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -60,12 +62,13 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The most likely language of each text, and its score from 0 to 1."""
-        column = np.zeros(CODES, dtype=np.uint16) if len(self.grams) else None
+        column = np.zeros(CODES, dtype=np.uint32) if len(self.grams) else None
         if column is not None:
             column[self.grams] = np.arange(1, len(self.grams) + 1)
         names, scores = [], np.zeros(len(texts))
-        for i in range(0, len(texts), 256):
-            part = texts[i:i + 256]
+        step = max(1, min(256, (1 << 24) // (len(self.grams) + 1)))  # 64 MB of columns at most
+        for i in range(0, len(texts), step):
+            part = texts[i:i + step]
             held = np.zeros((len(part), len(self.grams) + 1), dtype=np.float32)
             for row, text in zip(held, part):
                 for piece in _pieces(text or ""):
@@ -117,22 +120,28 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_l
     if not languages:
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
     landmark = (rows.groupby("lang").cumcount() < landmarks_per_language).to_numpy()
-    grams, times = np.unique(np.concatenate(rows["grams"][landmark].to_list()), return_counts=True)
-    if len(grams) > 60_000:  # columns are numbered in 16 bits; the rarest n-grams weigh least
-        grams = np.sort(grams[np.argsort(-times, kind="stable")[:60_000]])
-    held = np.zeros((len(rows), len(grams)), dtype=np.float32)
-    for row, own in zip(held, rows["grams"]):
-        row[np.searchsorted(grams, np.intersect1d(own, grams))] = 1
-    held /= np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
-    marks = held[landmark]
-    kernel = (marks @ marks.T).astype(np.float64)
+    grams = np.unique(np.concatenate(rows["grams"][landmark].to_list()))
+    own = [np.searchsorted(grams, np.intersect1d(x, grams)) for x in rows["grams"]]
+    norm = np.sqrt(np.maximum([len(x) for x in own], 1)).astype(np.float32)
+
+    def held(low: int, which: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(which), min(GRAMS_AT_ONCE, len(grams) - low)), dtype=np.float32)
+        for row, i in zip(out, which):
+            first, last = np.searchsorted(own[i], [low, low + GRAMS_AT_ONCE])
+            row[own[i][first:last] - low] = 1 / norm[i]
+        return out
+
+    blocks, marks = range(0, len(grams), GRAMS_AT_ONCE), np.flatnonzero(landmark)
+    shared = sum(held(low, np.arange(len(rows))) @ held(low, marks).T for low in blocks)
+    kernel = shared[marks].astype(np.float64)
     values, vectors = np.linalg.eigh(kernel)
     use = values > 1e-6 * values.max()
     to_features = vectors[:, use] / np.sqrt(values[use])
-    features = held @ marks.T @ to_features
+    features = shared @ to_features
     classes = (rows["lang"].to_numpy()[:, None] == np.array(languages)[None, :]) * 2.0 - 1
     solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ classes)
-    return LanguageModel(languages, grams, (marks.T @ (to_features @ solved)).astype(np.float32))
+    weights = np.concatenate([held(low, marks).T @ (to_features @ solved) for low in blocks])
+    return LanguageModel(languages, grams, weights.astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

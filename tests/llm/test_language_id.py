@@ -1,6 +1,7 @@
+import numpy as np
 from pyspark.sql import functions as F
 
-from ratingflow.llm.language_id import fit, identify
+from ratingflow.llm.language_id import fit, gram_codes, identify
 
 LINES = {"en": ["the quick dog and the lazy cat were here", "this is what they said about the house",
                 "where there is a will there is a way"],
@@ -25,6 +26,16 @@ def test_odd_rows(documents, odd_rows):
     assert got[1].score == 0 and got[7].lang_pred in ("de", "en")
 
 
+def test_all_ngrams_of_the_landmarks_are_kept(documents):
+    # a made-up language of random signs, which has far more n-grams than a real one
+    signs = list("abcdefghijklmnopqrstuvwxyz.,;:!?()[]{}<>@#$%&*+=/~^_|-")
+    text = "".join(np.random.default_rng(1).choice(signs, 200_000))
+    model = fit(documents([(1, text, "xx"), *[(2, line, "en") for line in LINES["en"]]]))
+    codes = [gram_codes(np.frombuffer(t.encode(), np.uint8)) for t in (text, *LINES["en"])]
+    assert len(model.grams) > 1 << 16 and np.array_equal(model.grams, np.unique(np.concatenate(codes)))
+    assert model.predict([text, LINES["en"][0]])[0] == ["xx", "en"]
+
+
 def test_without_labels_nothing_is_known(documents, odd_rows):
     model = fit(documents([(1, "text without a label")]))
     assert {r.lang_pred for r in identify(documents(odd_rows), model).collect()} == {"und"}
