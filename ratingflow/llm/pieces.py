@@ -19,6 +19,8 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from .tables import map_column
+
 SPACE = "▁"  # stands for a space in pieces
 #: Words whose ids a task keeps, and their longest length in characters.
 KEPT_WORDS, KEPT_LENGTH = 300_000, 40
@@ -181,22 +183,6 @@ def _coder(name: str) -> PieceCoder:
     return _coders[name]
 
 
-def _mapped(docs: DataFrame, column: str, new: dict[str, str], work) -> DataFrame:
-    kept = docs.drop(*new) if column not in new else docs.drop(*(c for c in new if c != column))
-    columns = [c for c in kept.columns if c != column]
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(*columns).schema]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.column(len(columns)))],
-                                                 [*columns, *new])
-
-    return kept.select(*columns, column).mapInArrow(run, ", ".join([*kinds, *(f"`{c}` {k}"
-                                                                              for c, k in new.items())]))
-
-
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Every row of ``docs`` with its text replaced by ``ids`` and ``decodes`` (the ids give the same text again).
 
@@ -215,11 +201,11 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
         missing = pa.array([i is None for i in ids], pa.bool_())
         return [pa.ListArray.from_arrays(limits, pa.array(flat), mask=missing), pa.array(same, pa.bool_())]
 
-    return _mapped(docs, text, {"ids": "array<int>", "decodes": "boolean"}, work)
+    return map_column(docs, text, {"ids": "array<int>", "decodes": "boolean"}, work)
 
 
 def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Every row of ``rows`` with its ``ids`` replaced by their text; null ids have a null text."""
     name = _shipped(rows, model_file)
-    return _mapped(rows, ids, {text: "string"}, lambda column: [
+    return map_column(rows, ids, {text: "string"}, lambda column: [
         pa.array([None if x is None else _coder(name).decode(x) for x in column.to_pylist()], pa.string())])

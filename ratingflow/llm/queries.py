@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_state_path
-from . import decontamination, kneser_ney, language_id, license_scan, personal_data, pieces, simhash, top_k, url_rules
+from . import (
+    byte_pairs, centroids, decontamination, kneser_ney, language_id, license_scan, personal_data, pieces, simhash, top_k, url_rules,
+)
+from .tables import constant_table
 
 #: Which hosts and paths are wanted: the most specific rule decides.
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -103,3 +107,27 @@ def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """Piece ids of every document, and whether they give its text again."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.encode_texts(docs, model_file or vocabulary_file())
+
+
+def encode_byte_pairs(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Byte-pair ids of every document, and the bytes that they decode to, as checksums."""
+    vocabulary = byte_pairs.Vocabulary(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = _read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ids = F.col("ids")
+    return byte_pairs.encode_texts(docs, vocabulary, fresh_state_path(spark, "byte-pairs")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(ids, vocabulary), 256).alias("decoded_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with how far the vectors of each cluster lie from its centroid."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, middles = centroids.cluster_vectors(_read(spark, data_dir, "embeddings"), first)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # a row for each of the 16 clusters
+    rows = [{"cluster": number, "cluster_inertia": inertia.get(number, 0), "inertia": sum(inertia.values()),
+             "centroid_sha256": sha256(",".join(map(str, middle)).encode()).hexdigest()}
+            for number, middle in enumerate(middles)]
+    about = constant_table(spark, rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(about, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                               "centroid_sha256")
