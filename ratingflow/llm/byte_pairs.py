@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import md5
 from itertools import accumulate
 
@@ -31,6 +31,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 FOLDED_BYTES = 64
 #: Words whose ids a task keeps at hand.
 KEPT_WORDS = 400_000
+#: Characters of texts whose words are looked up together.
+TOGETHER = 1 << 20
 #: Lists that the literal table of ranks is dealt into; a prime.
 SLOTS = 100_003
 
@@ -166,7 +168,8 @@ class _KnownWords(dict):
             data = map_file(f"{self.folder}/words-{bucket}")
             n = int(data[:8].view(np.uint64)[0])
             limits = 8 + 16 * n, 8 + 24 * n
-            self.files[bucket] = data[8:limits[0]].view("S16"), data[limits[0]:limits[1]].view(np.uint64), data[limits[1]:]
+            self.files[bucket] = (data[8:limits[0]].view("S16"), data[limits[0]:limits[1]].view(np.uint64),
+                                  data[limits[1]:])
         return self.files[bucket]
 
     def add(self, words: set[str]) -> None:
@@ -174,7 +177,9 @@ class _KnownWords(dict):
         if len(self) > KEPT_WORDS:
             self.clear()
         wanted: dict[int, list[tuple[bytes, str]]] = {}
-        for word in words - self.keys():
+        for word in words:
+            if word in self:
+                continue
             data = word.encode()
             if len(data) > FOLDED_BYTES:
                 self[word] = np.array([self.ranks[x] for x in join_parts(data, self.ranks)], np.uint32).tobytes()
@@ -188,6 +193,18 @@ class _KnownWords(dict):
                 self[word] = ids[4 * int(ends[at - 1]) if at else 0:4 * int(ends[at])].tobytes()
 
 
+def _together(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in lists that each end with the text that brings it to ``TOGETHER`` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def encode_texts(texts: DataFrame, vocabulary: Vocabulary, folder: str, pattern: str = SPLIT,
                  text: str = "text") -> DataFrame:
     """Every row of ``texts`` with its text replaced by its ``ids``.
@@ -202,12 +219,13 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary, folder: str, pattern:
         if not known:
             known.append(_KnownWords(folder, buckets, ranks))
         find, ids = regex.compile(pattern).findall, []
-        for value in column.to_pylist():
-            words = find(value or "")
-            known[0].add(set(words))
-            ids.append(b"".join(map(known[0].__getitem__, words)))
+        for texts in _together(column.to_pylist()):
+            words = [find(value or "") for value in texts]
+            known[0].add(set().union(*words))
+            ids += [b"".join(map(known[0].__getitem__, x)) for x in words]
         limits = pa.array([*accumulate((len(x) // 4 for x in ids), initial=0)], pa.int32())
-        return [pa.ListArray.from_arrays(limits, pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=column.is_null())]
+        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        return [pa.ListArray.from_arrays(limits, values, mask=column.is_null())]
 
     return map_column(texts, text, {"ids": "array<int>"}, encode)
 
