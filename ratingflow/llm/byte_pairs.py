@@ -97,27 +97,23 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def folded_ids(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a word that is not empty, as a fold of the ranked joins over its bytes."""
-    keys, results = [[] for _ in range(SLOTS)], [[] for _ in range(SLOTS)]
+    slots: list[dict[int, int]] = [{} for _ in range(SLOTS)]
     for (a, b), rank in vocabulary.joins().items():
         key = (a << 32) + b
-        keys[key % SLOTS].append(key)
-        results[key % SLOTS].append(rank)
-    keys, results = _literal(keys, "array<array<bigint>>"), _literal(results, "array<array<int>>")
+        slots[key % SLOTS][key] = rank
+    ranks = _literal(slots, "array<map<string, int>>")
     single = _literal([vocabulary.ranks[bytes([i])] for i in range(256)], "array<int>")
 
-    def rank(a: Column, b: Column) -> Column:
-        key = a.cast("long") * (1 << 32) + b
-        slot = (key % SLOTS).cast("int")
-        return F.get(F.get(results, slot), F.array_position(F.get(keys, slot), key).cast("int") - 1)
-
     def join_lowest(parts: Column, _: Column) -> Column:
-        def joined(ranks: Column) -> Column:
-            lowest = F.array_min(ranks)
-            at = F.array_position(ranks, lowest).cast("int")
+        def joined(found: Column) -> Column:
+            lowest = F.array_min(found)
+            at = F.array_position(found, lowest).cast("int")
             return F.when(lowest.isNull(), parts).otherwise(F.concat(
                 F.slice(parts, 1, at - 1), F.array(lowest), F.slice(parts, at + 2, F.size(parts))))
 
-        return _with(F.zip_with(parts, F.slice(parts, 2, F.size(parts)), rank), joined)
+        keys = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.shiftleft(a.cast("long"), 32) + b)
+        return _with(F.transform(keys, lambda key: F.element_at(F.get(ranks, (key % SLOTS).cast("int")),
+                                                                key.cast("string"))), joined)
 
     # in Latin-1 every byte is one character
     letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
@@ -207,10 +203,11 @@ def _together(texts: list[str | None]) -> Iterator[list[str | None]]:
 
 def encode_texts(texts: DataFrame, vocabulary: Vocabulary, folder: str, pattern: str = SPLIT,
                  text: str = "text") -> DataFrame:
-    """Every row of ``texts`` with its text replaced by its ``ids``.
+    """Every row of ``texts`` with its text replaced by its ``ids``, and those as ``packed_ids``.
 
-    ``folder`` is a new folder that all workers share. A null text has null ids, an empty one none. Repeated rows
-    come back repeated. Another column named ids is replaced.
+    The latter are little-endian 32-bit numbers, one after the other, as training programs read them. ``folder`` is a
+    new folder that all workers share. A null text has null ids, an empty one none. Repeated rows come back repeated.
+    Other columns named like those added are replaced.
     """
     buckets, ranks = write_words(texts, vocabulary, folder, pattern, text), vocabulary.ranks
     known: list[_KnownWords] = []  # of the task that runs the code
@@ -225,13 +222,11 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary, folder: str, pattern:
             ids += [b"".join(map(known[0].__getitem__, x)) for x in words]
         limits = pa.array([*accumulate((len(x) // 4 for x in ids), initial=0)], pa.int32())
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return [pa.ListArray.from_arrays(limits, values, mask=column.is_null())]
-
-    return map_column(texts, text, {"ids": "array<int>"}, encode)
-
+        packed = pa.array([x if known_text else None for x, known_text in zip(ids, column.is_valid().to_pylist())],
+                          pa.binary())
+        return [pa.ListArray.from_arrays(limits, values, mask=column.is_null()), packed]
 
-def _joined(ids: Column, hexadecimal: list[str]) -> Column:
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(_literal(hexadecimal, "array<string>"), i)), ""))
+    return map_column(texts, text, {"ids": "array<int>", "packed_ids": "binary"}, encode)
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -239,9 +234,4 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     pieces = [""] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = piece.hex()
-    return _joined(ids, pieces)
-
-
-def packed(ids: Column, vocabulary: Vocabulary) -> Column:
-    """``ids`` as little-endian 32-bit numbers, one after the other."""
-    return _joined(ids, [i.to_bytes(4, "little").hex() for i in range(max(vocabulary.ranks.values()) + 1)])
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(_literal(pieces, "array<string>"), i)), ""))

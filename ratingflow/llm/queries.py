@@ -116,7 +116,7 @@ def encode_byte_pairs(spark: SparkSession, data_dir: str, ranks_file: str | None
     ids = F.col("ids")
     return byte_pairs.encode_texts(docs, vocabulary, fresh_state_path(spark, "byte-pairs")).select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.packed(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decoded(ids, vocabulary), 256).alias("decoded_sha256"))
 
 
