@@ -15,6 +15,8 @@ HEADER_VALUES = {"user_id": "user_id", "business_id": "business_id", "stars": "s
 
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+WHITE_SPACE_AROUND = r"(?U)^\s+|\s+\z"
+
 STAR_MIN = 1.0
 STAR_MAX = 5.0
 
@@ -36,11 +38,11 @@ def is_header_copy(user="user_id", business="business_id", stars="stars") -> Col
 
 
 def parse_number(text) -> Column:
-    """Text trimmed of spaces and read as a double; NULL when it is not a decimal number.
+    """Text trimmed of white space of any kind and read as a double; NULL when it is not a decimal number.
 
     A cast alone would also take ``4d``, ``5F``, ``0x1p1`` and ``NaN``.
     """
-    trimmed = F.trim(_col(text).cast("string"))
+    trimmed = F.regexp_replace(_col(text).cast("string"), WHITE_SPACE_AROUND, "")
     return F.when(trimmed.rlike(NUMBER), trimmed.try_cast("double"))
 
 

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators import boosting
 from ratingflow.operators import cf
 from ratingflow.operators import features as feat
 from ratingflow.operators import loading
@@ -320,23 +322,45 @@ def holdout_hybrid_rmse(spark: SparkSession, data_dir: str,
         for p in predictors])).alias("r")).select("r.*")
 
 
-def train_rating_model_checkpointed(spark: SparkSession, data_dir: str,
-                                    state_dir: str | None = None,
-                                    settings: mdl.BoostSettings | None = None,
+def fitted_trees(spark: SparkSession, data_dir: str, settings: boosting.TreeSettings,
+                 trees_per_round: int = 25, max_rounds: int | None = None) -> tuple[str, DataFrame]:
+    """Fit the trees that choose a side for missing values, or go on with a fit of the same inputs and settings.
+
+    Returns the folder of the fit and its log.
+    """
+    key = fingerprint(spark, data_dir, {"trees": asdict(settings), "columns": feat.FEATURE_COLUMNS})
+    state, features = state_path(spark, "trees", key), state_path(spark, "trees", key, "features")
+    if read_marker(spark, f"{state}/_FEATURES") is None:
+        build_training_features(spark, data_dir, features)
+        write_marker(spark, f"{state}/_FEATURES")
+    return state, boosting.fit_in_rounds(spark, spark.read.parquet(features), feat.FEATURE_COLUMNS, settings, state,
+                                         trees_per_round, max_rounds)
+
+
+def train_rating_model_checkpointed(spark: SparkSession, data_dir: str, settings: boosting.TreeSettings | None = None,
                                     trees_per_round: int = 25) -> DataFrame:
-    """Fit the boosted trees in resumable rounds: a planned stop after two rounds,
-    then a restart that resumes from the last committed round and finishes.
+    """Fit the boosted trees in resumable rounds: a planned stop after two rounds, then a restart that finishes.
 
-    Returns the training log of both runs: round, trees so far, training RMSE.
+    Returns the training log: round, trees so far, training RMSE. ``explain_predictions`` scores with these trees.
     """
-    settings = settings or mdl.BoostSettings()
-    state = state_dir.rstrip("/") if state_dir else fresh_state_path(spark, "checkpointed_fit")
-    training = build_training_features(spark, data_dir, f"{state}/features")
-    first = mdl.fit_in_rounds(spark, training, feat.FEATURE_COLUMNS, settings, f"{state}/boost",
-                              trees_per_round, max_rounds=2)
-    rest = mdl.fit_in_rounds(spark, training, feat.FEATURE_COLUMNS, settings, f"{state}/boost",
-                             trees_per_round)
-    return first.unionByName(rest)
+    settings = settings or boosting.TreeSettings()
+    fitted_trees(spark, data_dir, settings, trees_per_round, max_rounds=2)
+    return fitted_trees(spark, data_dir, settings, trees_per_round)[1]
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, settings: boosting.TreeSettings | None = None) -> DataFrame:
+    """How much each of the 27 features raised or lowered the model score of every request line.
+
+    A row for each line and feature, and one for 'base', the part that no feature decides. A line's contributions
+    sum to its model_score.
+    """
+    settings = settings or boosting.TreeSettings()
+    state, _ = fitted_trees(spark, data_dir, settings)
+    model = boosting.load_trees(spark, feat.FEATURE_COLUMNS, settings, state)
+    names = F.array(*map(F.lit, [*feat.FEATURE_COLUMNS, "base"]))
+    return boosting.score(model, request_features(spark, data_dir), ["line_no"]).select(
+        "line_no", "model_score", F.posexplode("parts").alias("place", "contribution")).select(
+        "line_no", F.get(names, "place").alias("feature"), "contribution", "model_score")
 
 
 def build_request_features(spark: SparkSession, data_dir: str) -> DataFrame:

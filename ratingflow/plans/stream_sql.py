@@ -83,9 +83,9 @@ SELECT CAST(date_trunc('day', event_time) AS DATE) AS day,
 FROM firsts GROUP BY CAST(date_trunc('day', event_time) AS DATE)
 """
 
-# CF over the merged matrix: means, routes, pairs and weights all from cells.
+# CF over the merged matrix: means, routes, pairs and weights all from cells. One whose rating was set to NULL is none.
 MERGED_CF_CTES = CHANGE_CTES + """,
-mm AS (SELECT user_id, business_id, rating FROM merged),
+mm AS (SELECT user_id, business_id, rating FROM merged WHERE rating IS NOT NULL),
 m_bmeans AS (SELECT business_id, avg(rating) AS mu FROM mm GROUP BY business_id),
 m_umeans AS (SELECT user_id, avg(rating) AS mu FROM mm GROUP BY user_id),
 m_deg AS (
@@ -156,10 +156,6 @@ STREAM_REFRESH_SIMILARITY_SQL = "WITH " + MERGED_CF_CTES + """
 SELECT business_a, business_b, n_common, weight FROM m_sim
 """
 
-# A cell whose rating was set to NULL is no rating here.
-STREAM_INCREMENTAL_SIMILARITY_SQL = STREAM_REFRESH_SIMILARITY_SQL.replace(
-    "FROM merged)", "FROM merged WHERE rating IS NOT NULL)")
-
 STREAM_RESCORE_REQUESTS_SQL = "WITH " + MERGED_CF_CTES + """
 SELECT q.line_no, q.user_id, q.business_id, coalesce(r.fallback, s.cf_score, 3.0) AS cf_score
 FROM req q JOIN m_routed r ON r.user_id = q.user_id AND r.business_id = q.business_id

@@ -109,16 +109,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Record ``text`` as the newest entry of the marker folder ``path``.
 

@@ -176,33 +176,3 @@ def with_line_numbers(df: DataFrame, start: int = 1) -> DataFrame:
     out = meta.join(splits, ["_file", "_block"]).withColumn(
         "line_no", (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + F.lit(start)).cast("long"))
     return out.drop("_file", "_block", "_rid", "_first_rid", "_offset")
-
-
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a positional ratings or requests CSV (user, business, stars).
-
-    The first line is the header. Fields are read as text without quoting, so
-    every later copy of the header stays a row and is filtered by the loaders.
-    A two-column file (requests without truth) gets NULL stars.
-    """
-    raw = spark.read.text(path)
-    raw = with_line_numbers(raw, start=0)
-    parts = F.split(F.col("value"), ",", -1)
-    return raw.where(F.col("line_no") > 0).select(
-        "line_no",
-        F.get(parts, 0).alias("user_id"),
-        F.get(parts, 1).alias("business_id"),
-        F.get(parts, 2).alias("stars"),
-    )
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a JSON Lines side table with a fixed schema, numbering lines in file order.
-
-    Count fields that the original export writes as numbers are read as text
-    (``useful``, ``funny``, ``cool`` of reviews and ``likes`` of tips), so
-    ``3``, ``"3"`` and ``2.7`` are all kept for the loaders to parse.
-    """
-    fields = [f for f in schema.fields if f.name != "line_no"]
-    df = spark.read.schema(T.StructType(fields)).option("mode", "PERMISSIVE").json(path)
-    return with_line_numbers(df)

@@ -136,42 +136,3 @@ def test_approx_cf_error_quantiles_are_observed_errors_near_their_rank(spark):
         target = max(0, math.ceil(r["q"] * n) - 1)
         lo, hi = errors[max(0, target - 1)], errors[min(n - 1, target + 1)]
         assert lo - 1e-12 <= r["value"] <= hi + 1e-12, (r["q"], r["value"], lo, hi)
-
-
-def test_ratings_csv_reader_restores_lines_in_file_order(spark):
-    data_dir = os.path.join(data_root(), "odd")
-    frame = pd.read_parquet(tables.table_path(data_dir, "ratings")).sort_values("line_no")
-    folder = tempfile.mkdtemp(prefix="ratingflow-csv-")
-    path = os.path.join(folder, "ratings.csv")
-    with open(path, "w", encoding="utf-8") as out:
-        out.write("user_id,business_id,stars\n")
-        for u, b, s in frame[["user_id", "business_id", "stars"]].itertuples(index=False):
-            out.write(f"{u},{b},{s}\n")
-    # small splits so the file is read by many tasks
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        got = tables.read_ratings_csv(spark, path).toPandas().sort_values("line_no")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got["line_no"].tolist() == frame["line_no"].tolist()
-    for col in ("user_id", "business_id", "stars"):
-        assert got[col].tolist() == frame[col].tolist(), col
-
-
-def test_json_lines_reader_numbers_lines_across_files(spark):
-    data_dir = os.path.join(data_root(), "sf0.001")
-    frame = pd.read_parquet(tables.table_path(data_dir, "tips")).sort_values("line_no")
-    frame = frame[["user_id", "business_id", "text", "likes"]]
-    folder = tempfile.mkdtemp(prefix="ratingflow-json-")
-    half = len(frame) // 2
-    for name, part in (("part-0.json", frame.iloc[:half]), ("part-1.json", frame.iloc[half:])):
-        part.to_json(os.path.join(folder, name), orient="records", lines=True, force_ascii=False)
-    schema = tables.T.StructType([f for f in tables.TIP_SCHEMA.fields if f.name != "date"])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
-    try:
-        got = tables.read_json_lines(spark, folder, schema).toPandas().sort_values("line_no")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got["line_no"].tolist() == list(range(1, len(frame) + 1))
-    for col in ("user_id", "business_id", "text"):
-        assert got[col].tolist() == frame[col].tolist(), col

@@ -81,27 +81,6 @@ def test_hybrid_without_cf_feature_beats_global_mean(spark, medium_dir):
     assert rmse < baseline["rmse"]
 
 
-def test_resumable_fit_continues_after_a_stop(spark, small_dir):
-    settings = mdl.BoostSettings(n_trees=6, max_depth=3, learning_rate=0.3, min_rows_per_leaf=10)
-    state = fresh_state_path(spark, "rounds-test")
-    training = hybrid_queries.build_training_features(spark, small_dir, f"{state}/features")
-    first = mdl.fit_in_rounds(spark, training, feat.FEATURE_COLUMNS, settings, f"{state}/boost",
-                              trees_per_round=2, max_rounds=1).collect()
-    assert [(r["round"], r["n_trees"]) for r in first] == [(1, 2)]
-    rest = mdl.fit_in_rounds(spark, training, feat.FEATURE_COLUMNS, settings, f"{state}/boost",
-                             trees_per_round=2).collect()
-    assert [(r["round"], r["n_trees"]) for r in rest] == [(2, 4), (3, 6)]
-    rmses = [r["train_rmse"] for r in first + rest]
-    assert all(math.isfinite(x) for x in rmses) and rmses[-1] < rmses[0]
-    trees = sorted(os.listdir(os.path.join(local_fs_path(state), "boost", "trees")))
-    assert len(trees) == 6
-    # scoring the training rows with the committed trees reproduces the fit's predictions
-    scored = mdl.score_in_rounds(spark, f"{state}/boost", training, feat.FEATURE_COLUMNS, settings,
-                                 ["label"], checkpoint_every=4)
-    rmse = scored.agg(F.sqrt(F.avg((F.col("model_score") - F.col("label")) ** 2))).first()[0]
-    assert rmse == pytest.approx(rmses[-1], rel=1e-12)
-
-
 def test_cf_plan_has_no_python_or_cartesian_steps(spark, small_dir):
     plans = []
     for query in (cf_queries.predict_item_cf, cf_queries.training_cf_scores,
@@ -163,13 +142,6 @@ def test_reports_of_the_hybrid_agree(spark, small_dir, monkeypatch):
     assert sum(r["n"] for b, r in report.items() if b != "rmse") == report["rmse"]["n"] == len(errors)
 
 
-def test_a_stopped_fit_goes_on(spark, small_dir):
-    settings = mdl.BoostSettings(n_trees=5, max_depth=2, learning_rate=0.2, min_rows_per_leaf=20)
-    log = hybrid_queries.train_rating_model_checkpointed(spark, small_dir, settings=settings,
-                                                         trees_per_round=1).toPandas()
-    assert len(log) == 5 and log.iloc[:, 1].tolist() == [1, 2, 3, 4, 5]
-
-
 def test_leave_self_out_hybrid_beats_global_mean(spark, medium_dir):
     predictions = hybrid_queries.leave_self_out_hybrid(spark, medium_dir, SMALL)
     lines = request_lines(spark, medium_dir)

@@ -59,10 +59,11 @@ def test_constant_sides_weigh_nothing_whatever_the_rating(spark):
 
 
 def test_only_decimal_numbers_are_ratings_and_counts(spark):
-    texts = ["4d", "5F", "0x1p1", "NaN", "Infinity", "", "n/a", "4 4", " 4 ", "3.0", "2.", "+1", "1e0"]
+    texts = ["4d", "5F", "0x1p1", "NaN", "Infinity", "", "n/a", "4 4", " 4 ", "3.0", "2.", "+1", "1e0",
+             "\t4", "4\r\n", "\n 4\u00a0"]
     rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = rows.select(parse_stars("t"), parse_count("t")).collect()
-    assert [tuple(r) for r in got] == [(None, None)] * 8 + [(4, 4), (3, 3), (2, 2), (1, 1), (1, 1)]
+    assert [tuple(r) for r in got] == [(None, None)] * 8 + [(4, 4), (3, 3), (2, 2), (1, 1), (1, 1)] + [(4, 4)] * 3
 
 
 def _brute_force_pairs(cells: pd.DataFrame) -> dict:
