@@ -145,13 +145,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     pairs = (hits.select("row", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
              .select("row", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
              .join(item_table, "seed")
-             .select("row", "item", (F.col("place") - F.col("item_at")).alias("shift")).distinct())
+             .select("row", "item", (F.col("place") - F.col("item_at")).alias("shift"))
+             # one row for all alignments of two texts, so the words of a long document go on once
+             .groupBy("row", "item").agg(F.collect_set("shift").alias("shifts")))
     texts = items.mapInArrow(item_words, "item long, item_words array<long>").dropDuplicates()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [best_overlap(d, i, s, similarity)
-                     for d, i, s in zip(batch["words"], batch["item_words"], batch["shift"])]
+            found = []
+            for words, item, shifts in zip(batch["words"], batch["item_words"], batch["shifts"]):
+                # of overlaps of one length, a whole short text comes first, then the earliest
+                best = max((n, len(item) == equal < EXACT_BELOW, -start, equal) for start, n, equal in
+                           (best_overlap(words, item, shift, similarity) for shift in shifts))
+                found.append((-best[2], best[0], best[3]))
             start, words, equal = np.array(found, dtype=np.int64).reshape(-1, 3).T
             size = batch["item_words"].map(len)
             enough = (words >= np.minimum(min_words, size)) & ((size >= EXACT_BELOW) | (equal == size))
@@ -159,10 +165,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
                                 "n_words": words, "n_equal": equal})[enough]
 
     longest = F.struct(F.col("n_words"), (-F.col("start_word")).alias("start"), F.col("n_equal"))
-    return (pairs.join(hits.select("row", "doc", "words").dropDuplicates(["row"]), "row").join(texts, "item")
-            .select("doc", "item", "shift", "words", "item_words")
+    return (pairs.join(texts, "item").join(hits.select("row", "doc", "words").dropDuplicates(["row"]), "row")
+            .select("doc", "item", "shifts", "words", "item_words")
             .mapInPandas(compare, "doc long, item long, start_word long, n_words long, n_equal long")
             .groupBy("doc", "item").agg(F.max(longest).alias("best"))
             .select(F.col("doc").alias(id_column), F.col("item").alias(item_column),
-                    (-F.col("best.start")).alias("start_word"),
-                    "best.n_words", "best.n_equal"))
+                    (-F.col("best.start")).alias("start_word"), "best.n_words", "best.n_equal"))

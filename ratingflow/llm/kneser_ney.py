@@ -160,9 +160,10 @@ class BigramModel:
         for b, rows in self._by_bucket(before):
             if (data := self._file("pairs", b)) is None:
                 continue
-            stored, counts = _unpack(data, np.uint64, np.uint32)
+            width, data = int(np.frombuffer(data[:8], np.uint64)[0]), data[8:]
+            stored, counts = _unpack(data, np.uint64, f"u{width}")
             self._look_up([pair], pair_key(before[rows], tokens[rows]), stored, [counts], rows)
-            stored, *values = _unpack(data[8 + 12 * len(stored):], np.uint64, np.uint64, *[np.uint32] * 3)
+            stored, *values = _unpack(data[8 + (8 + width) * len(stored):], np.uint64, np.uint64, *[np.uint32] * 3)
             self._look_up([total, ones, twos, more], before[rows], stored, values, rows)
         seen = total > 0
         d = self.pair_discounts
@@ -209,8 +210,9 @@ def train(texts: DataFrame, folder: str, text: str = "text") -> BigramModel:
         order = np.argsort(key)
         kinds = [np.add.reduceat(test.astype(np.uint32), heads)
                  for test in (counts == 1, counts == 2, counts > 2)]
+        width = np.dtype(np.uint32 if counts.max() < 2**32 else np.uint64)
         write_file(f"{folder}/pairs-{table['bucket'][0].as_py()}", [
-            _pack(key[order], np.minimum(counts, 2**32 - 1)[order].astype(np.uint32)),
+            np.uint64(width.itemsize).tobytes(), _pack(key[order], counts[order].astype(width)),
             _pack(before[heads], np.add.reduceat(counts, heads), *[x.astype(np.uint32) for x in kinds])])
         order = np.argsort(token)
         token, counts = token[order], counts[order]

@@ -8,6 +8,7 @@ on. Memory so depends on the vocabulary and not on the text, apart from the ids
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections.abc import Iterator
 from itertools import accumulate
@@ -25,6 +26,8 @@ SPACE = "▁"  # stands for a space in pieces
 #: Words whose ids a task keeps, and their longest length in characters.
 KEPT_WORDS, KEPT_LENGTH = 300_000, 40
 NEVER = float("-inf")
+#: Zipf's law with Mandelbrot's shift: a piece's share falls with its place plus this.
+ZIPF_START = 100
 LETTER_RUNS = regex.compile(f"{SPACE}*\\p{{L}}+|{SPACE}*[^\\p{{L}}{SPACE}]+|{SPACE}+")
 SPACED_WORDS = regex.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -59,7 +62,8 @@ class PieceCoder:
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary has no pieces for single bytes, so it cannot hold every text")
-        scores = {model.id_to_piece(i): (model.get_score(i), i) for i in normal}
+        score = self._log_probabilities([model.get_score(i) for i in normal])
+        scores = {model.id_to_piece(i): (x, i) for i, x in zip(normal, score)}
         self.longest = max(map(len, scores))
         self.unknown_score = min(score for score, _ in scores.values()) - 10
         # beginnings of pieces are held as well: where one is missing, no longer piece fits
@@ -74,6 +78,19 @@ class PieceCoder:
                               if all(len(p.findall(x)) == 1 for x in scores)), None)
         self.known = _KnownWords(self)
 
+    @staticmethod
+    def _log_probabilities(scores: list[float]) -> list[float]:
+        """The scores of a unigram vocabulary as they are; those of a BPE file made from its merge order.
+
+        Such a file scores its pieces with whole numbers that fall in the order in which they were merged. That is
+        about the order of their frequency, so a piece gets the share that Zipf's law gives to its place.
+        """
+        if any(x % 1 for x in scores):
+            return scores
+        place = {x: ZIPF_START + i for i, x in enumerate(sorted(set(scores), reverse=True))}
+        total = sum(1 / place[x] for x in scores)
+        return [-math.log(place[x] * total) for x in scores]
+
     def search(self, text: str) -> Iterator[list[int]]:
         """Ids of the best path through ``text``, in parts, each as soon as it is final.
 

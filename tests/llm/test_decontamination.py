@@ -72,6 +72,31 @@ def test_longest_overlap_equals_a_search_of_all_stretches():
         assert best_overlap(doc, item, shift, 0.8)[1] == max(lengths, default=0)
 
 
+def test_equals_a_comparison_of_all_texts(spark, documents):
+    r = np.random.default_rng(8)
+    passages = [[f"w{i}" for i in r.integers(0, 300, n)] for n in (14, 25, 40, 12)]
+    docs = []
+    for number in range(60):
+        text = [f"w{i}" for i in r.integers(0, 300, 30)]
+        for passage in r.permutation(4)[:2]:
+            part = list(passages[passage][r.integers(0, 4):])
+            for i in r.integers(0, len(part), r.integers(0, 5)):
+                part[i] = "other"
+            text += part + ["end"] * int(r.integers(0, 3))
+        docs.append(text)
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(passages):
+            found = [best_overlap(np.array(doc), np.array(item), s, 0.8) for s in range(-len(item), len(doc))]
+            found = [(n, -start, equal) for start, n, equal in found if n >= min(13, len(item))]
+            if found:
+                n, start, equal = max(found)
+                expected[d, i] = -start, n, equal
+    got = contaminated(documents([(d, " ".join(doc)) for d, doc in enumerate(docs)]),
+                       items(spark, *map(" ".join, passages))).collect()
+    assert len(expected) > 60 and {(r.doc_id, r.item_id): tuple(r)[2:] for r in got} == expected
+
+
 def test_odd_rows_and_empty_tables(spark, documents, odd_rows):
     benchmark = items(spark, "alpha beta", "word " * 20)
     got = contaminated(documents(odd_rows).withColumn("item_id", F.lit(0)), benchmark).collect()

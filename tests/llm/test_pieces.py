@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from ratingflow.llm.pieces import SPACE, PieceCoder, decode_ids, encode_texts
@@ -61,3 +62,13 @@ def test_tables_come_back_as_they_were(spark, documents, odd_rows, model_file):
     back = decode_ids(ids.drop("decodes"), model_file)
     assert sorted(map(str, back.select("doc_id", "text").collect())) == sorted(map(str, documents(rows).select("doc_id", "text").collect()))
     assert encode_texts(documents([]), model_file).count() == 0
+
+
+def test_merge_order_becomes_probabilities(model_file, coder):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    texts = ["The interpretation of international agreements", "Several people were waiting for the next train home.",
+             "Das ist eine schöne Geschichte über einen alten Mann."]
+    ours = [coder.encode(text).tolist() for text in texts]
+    assert ours[0] == library.encode(texts[0])
+    assert sum(map(len, ours)) <= 1.02 * sum(map(len, library.encode(texts)))
+    assert PieceCoder._log_probabilities([-2.5, -3.0]) == [-2.5, -3.0]
