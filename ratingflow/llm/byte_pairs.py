@@ -34,7 +34,7 @@ KEPT_WORDS = 400_000
 #: Characters of texts whose words are looked up together.
 TOGETHER = 1 << 20
 #: Lists that the literal table of ranks is dealt into; a prime.
-SLOTS = 100_003
+SLOTS = 16_381
 
 
 def join_parts(word: bytes, ranks: dict[bytes, int], below: float = float("inf")) -> list[bytes]:
