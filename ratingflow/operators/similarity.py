@@ -55,19 +55,24 @@ def tier_weight(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy
     )
 
 
-def pair_sums(co: DataFrame) -> DataFrame:
+def pair_sums(co: DataFrame, times: str | None = None) -> DataFrame:
     """The seven sums per (business_a, business_b) from co-rating rows, and whether
     all ratings of either side are equal (``constant``).
 
     A plain grouped aggregate: partial sums are formed before the shuffle, so a
-    pair with many co-raters is reduced map-side.
+    pair with many co-raters is reduced map-side. ``times`` names a column that tells
+    how many users a row stands for.
     """
     x, y = F.col("rating_a"), F.col("rating_b")
+
+    def total(value: Column) -> Column:
+        return F.sum(value * F.col(times) if times else value)
+
     return co.groupBy("business_a", "business_b").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"), F.sum(F.abs(x - y)).alias("sad"),
+        (F.sum(times) if times else F.count(F.lit(1))).alias("n_common"),
+        total(x).alias("sx"), total(y).alias("sy"),
+        total(x * x).alias("sxx"), total(y * y).alias("syy"),
+        total(x * y).alias("sxy"), total(F.abs(x - y)).alias("sad"),
         ((F.min(x) == F.max(x)) | (F.min(y) == F.max(y))).alias("constant"),
     )
 

@@ -180,7 +180,8 @@ def test_merge_applies_last_event_and_deletes(spark):
         (6, "u3", "b1", 4.0, "upsert", t, t),             # same time: larger event_id wins
     ], "event_id BIGINT, user_id STRING, business_id STRING, stars DOUBLE, op STRING, "
        "event_time TIMESTAMP, ingest_time TIMESTAMP")
-    merged = ch.merge_into_matrix(base, ch.last_change_per_cell(events))
+    changes = ch.as_changes(base).unionByName(events.drop("ingest_time"))
+    merged = ch.standing_cells(ch.last_change_per_cell(changes))
     got = {(r["user_id"], r["business_id"]): (r["rating"], r["last_event_id"])
            for r in merged.collect()}
     assert got == {("u1", "b1"): (3.0, 2), ("u2", "b1"): (5.0, None), ("u3", "b1"): (4.0, 6)}
