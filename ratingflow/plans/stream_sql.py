@@ -45,6 +45,38 @@ STREAM_MERGE_RATING_CHANGES_SQL = "WITH " + CHANGE_CTES + """
 SELECT user_id, business_id, rating, CAST(last_event_id AS BIGINT) AS last_event_id FROM merged
 """
 
+STREAM_RATING_HISTORY_SQL = "WITH " + CHANGE_CTES + """,
+steps AS (
+  SELECT user_id, business_id, CAST(NULL AS TIMESTAMP) AS since, rating FROM matrix
+  UNION ALL
+  SELECT user_id, business_id, event_time, CASE WHEN op = 'upsert' THEN stars END
+  FROM (SELECT * FROM firsts
+        QUALIFY row_number() OVER (PARTITION BY user_id, business_id, event_time ORDER BY event_id DESC) = 1)
+),
+begun AS (
+  SELECT * FROM steps
+  QUALIFY rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY user_id, business_id ORDER BY since NULLS FIRST)
+),
+periods AS (
+  SELECT user_id, business_id, rating, since AS valid_from,
+         lead(since) OVER (PARTITION BY user_id, business_id ORDER BY since NULLS FIRST) AS valid_to
+  FROM begun
+)
+SELECT * FROM periods WHERE rating IS NOT NULL
+"""
+
+STREAM_RATING_BURSTS_SQL = "WITH " + CHANGE_CTES + """,
+counted AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id)
+                      <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins
+  FROM firsts WHERE ingest_time - event_time <= INTERVAL 21 DAY AND user_id IS NOT NULL
+),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS run FROM counted)
+SELECT user_id, min(event_time) AS started, max(event_time) AS ended, count(*) AS n_events,
+       count(DISTINCT business_id) AS n_businesses
+FROM runs GROUP BY user_id, run HAVING count(*) >= 5
+"""
+
 STREAM_BUSINESS_MEANS_SQL = "WITH " + CHANGE_CTES + """
 SELECT business_id, avg(rating) AS mean_rating, count(*) AS n_cells FROM merged GROUP BY business_id
 """
