@@ -186,6 +186,8 @@ def read_warc(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archives(files: DataFrame) -> DataFrame:
     """The records of WARC files, without their payloads: record_id, record_type, date, url, http_header, payload_bytes,
     payload_digest (bare SHA-256, of the payload as read) and refers_to (the record that a revisit stands for).
+
+    ``files`` has their addresses in ``path``; null ones are left out and repeated ones count once.
     """
     names = ["record_id", "record_type", "date", "url", "http_header", "payload_bytes", "payload_digest",
              "refers_to"]
@@ -204,6 +206,6 @@ def read_archives(files: DataFrame) -> DataFrame:
                                  else None))
             yield pd.DataFrame(rows, columns=names)
 
-    paths = files.select("path")
+    paths = files.select("path").where("path is not null").distinct()
     return paths.repartition(max(1, paths.count()), "path").mapInPandas(
         read, "record_id string, record_type string, date string, url string, http_header string, payload_bytes long, payload_digest string, refers_to string")

@@ -60,7 +60,10 @@ def test_files_come_back_as_warc(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
     paths = spark.createDataFrame([(str(tmp_path / n),) for n in [*files, "a"]] + [(None,)], "path string")
     new = spark.createDataFrame(convert_archives(paths, str(tmp_path / "out")).collect())
-    got = {r.url: r for r in read_archives(new).where("record_type <> 'warcinfo'").collect()}
+    records = read_archives(new.select("path").union(paths.where("path is null")).union(new.select("path"))).where(
+        "record_type <> 'warcinfo'").collect()
+    got = {r.url: r for r in records}
+    assert len(records) == len({r.record_id for r in records})
     assert {u: r.record_type for u, r in got.items()} == {"http://a/2": "revisit", "http://a/s": "response",
                                                           "http://a/t": "response", "http://b/1": "response",
                                                           "dns:b": "resource"}

@@ -26,6 +26,14 @@ def test_stages_drop_and_mend_documents(spark, documents, odd_rows, tmp_path):
     assert (mended.text, mended.n_chars, mended.lang) == ("write to [EMAIL] about the house", 32, "en")
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark, documents, odd_rows):
+    stage = corpus_pipeline.STAGES[0][1]
+    kept = stage(spark, documents([(10, "the house"), (11, "12345"), *odd_rows]), "")
+    assert sorted((r.doc_id or 0, r.lang) for r in kept.select("doc_id", "lang").collect()) == [
+        (i, None) for i in (0, 4, 4, 5, 6, 7, 10)]
+    assert stage(spark, documents([(1, "a")]).limit(0), "").count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_whole_run(spark, small_dir):
     found = corpus_pipeline.run(spark, small_dir)
