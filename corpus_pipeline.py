@@ -21,8 +21,13 @@ def _keep(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or of no known language, and set ``lang`` to the language found."""
+    """Drop documents without a letter or of no known language, and set ``lang`` to the language found.
+
+    If no document has a ``lang`` to learn from, all those with a letter stay as they are.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.withColumn("_text", F.col("text")), model)
     return (found.where(F.col("lang_pred") != language_id.UNKNOWN)
             .withColumns({"text": F.col("_text"), "lang": F.col("lang_pred")})
