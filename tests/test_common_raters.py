@@ -12,8 +12,10 @@ from ratingflow.plans import cf_queries
 
 # The requested pairs of these tables have 340,804 raters to look up, counting the side with fewer raters.
 MOST_ROWS = 250_000
+FEWER_ROWS = {"similar_businesses_top_k": 90_000, "all_pairs_business_similarity": 170_000}  # for all co-rated pairs
 JOBS = {
     "predict_item_cf": cf_queries.predict_item_cf,
+    "similar_businesses_top_k": cf_queries.similar_businesses_top_k,
 }
 
 
@@ -46,7 +48,7 @@ def no_broadcast(spark):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_common_raters_are_not_shuffled(spark, medium_dir, no_broadcast, name):
-    assert shuffled_rows(JOBS[name](spark, medium_dir)) < MOST_ROWS
+    assert shuffled_rows(JOBS[name](spark, medium_dir)) < FEWER_ROWS.get(name, MOST_ROWS)
 
 
 @pytest.mark.parametrize("cells_in_a_step", [7, 2_000_000])
