@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import common_raters
 from ratingflow.operators import matrix as mx
-from ratingflow.plans import cf_queries, eval_queries
+from ratingflow.plans import cf_queries, eval_queries, hybrid_queries
 
 # The requested pairs of these tables have 340,804 raters to look up, counting the side with fewer raters.
 MOST_ROWS = 250_000
@@ -19,6 +19,7 @@ JOBS = {
     "all_pairs_business_similarity": cf_queries.all_pairs_business_similarity,
     "approx_cf_error_quantiles": eval_queries.approx_cf_error_quantiles,
     "blend_with_business_mean": eval_queries.blend_with_business_mean,
+    "build_request_features": hybrid_queries.build_request_features,
 }
 
 
