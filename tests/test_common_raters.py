@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.operators import common_raters
+from ratingflow.operators import cf, common_raters
 from ratingflow.operators import matrix as mx
 from ratingflow.plans import cf_queries, eval_queries, hybrid_queries
+from ratingflow.plans.inputs import cf_model
 
 # The requested pairs of these tables have 340,804 raters to look up, counting the side with fewer raters.
 MOST_ROWS = 250_000
@@ -31,6 +32,7 @@ JOBS = {
     "cf_rmse_by_route": eval_queries.cf_rmse_by_route,
     "cf_rmse_by_user_activity": eval_queries.cf_rmse_by_user_activity,
     "kept_neighbor_tiers": cf_queries.kept_neighbor_tiers,
+    "cf_without_self_neighbor": cf_queries.cf_without_self_neighbor,
 }
 
 
@@ -88,3 +90,12 @@ def test_sums_equal_brute_force(spark, monkeypatch, cells_in_a_step):
         assert (row.n_common, row.sxy, row.sad) == (len(common), (x * y).sum(), abs(x - y).sum())
         assert sorted([(row.sx, row.sxx), (row.sy, row.syy)]) == sorted([(x.sum(), (x * x).sum()), (y.sum(), (y * y).sum())])
         assert row.constant == (len(set(x)) < 2 or len(set(y)) < 2)
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_cells_of_popular_businesses_get_the_same_scores(spark, medium_dir, exclude_self):
+    model = cf_model(spark, medium_dir)
+    every, split = (cf.training_scores(model, exclude_self=exclude_self, most_raters=n).collect() for n in (10_000, 60))
+    want = {(r.user_id, r.business_id): r.cf_score for r in every}
+    assert len(every) == len(split) == len(want)
+    assert {(r.user_id, r.business_id): r.cf_score for r in split} == pytest.approx(want)
