@@ -33,6 +33,7 @@ JOBS = {
     "cf_rmse_by_user_activity": eval_queries.cf_rmse_by_user_activity,
     "kept_neighbor_tiers": cf_queries.kept_neighbor_tiers,
     "cf_without_self_neighbor": cf_queries.cf_without_self_neighbor,
+    "build_training_features": hybrid_queries.training_features,
 }
 
 
