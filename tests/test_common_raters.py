@@ -14,6 +14,10 @@ from ratingflow.plans.inputs import cf_model
 # The requested pairs of these tables have 340,804 raters to look up, counting the side with fewer raters.
 MOST_ROWS = 250_000
 FEWER_ROWS = {"similar_businesses_top_k": 90_000, "all_pairs_business_similarity": 170_000}  # for all co-rated pairs
+# Where candidates, pairs and lists of ratings are not shuffled either.
+WITHOUT_PAIRS = {
+    "approx_cf_error_quantiles": 30_000,
+}
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
     "predict_item_cf": cf_queries.predict_item_cf,
@@ -67,7 +71,8 @@ def no_broadcast(spark):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_common_raters_are_not_shuffled(spark, medium_dir, no_broadcast, name):
-    assert shuffled_rows(JOBS[name](spark, medium_dir)) < FEWER_ROWS.get(name, MOST_ROWS)
+    assert shuffled_rows(JOBS[name](spark, medium_dir)) < min(
+        FEWER_ROWS.get(name, MOST_ROWS), WITHOUT_PAIRS.get(name, MOST_ROWS))
 
 
 @pytest.mark.parametrize("cells_in_a_step", [7, 2_000_000])
