@@ -18,6 +18,7 @@ FEWER_ROWS = {"similar_businesses_top_k": 90_000, "all_pairs_business_similarity
 WITHOUT_PAIRS = {
     "approx_cf_error_quantiles": 30_000,
     "blend_with_business_mean": 30_000,
+    "build_request_features": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
