@@ -19,6 +19,7 @@ WITHOUT_PAIRS = {
     "approx_cf_error_quantiles": 30_000,
     "blend_with_business_mean": 30_000,
     "build_request_features": 30_000,
+    "co_rater_tier_counts": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
