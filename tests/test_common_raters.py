@@ -20,6 +20,7 @@ WITHOUT_PAIRS = {
     "blend_with_business_mean": 30_000,
     "build_request_features": 30_000,
     "co_rater_tier_counts": 30_000,
+    "business_similarity": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
