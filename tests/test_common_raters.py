@@ -22,6 +22,7 @@ WITHOUT_PAIRS = {
     "co_rater_tier_counts": 30_000,
     "business_similarity": 30_000,
     "cf_error_distribution": 30_000,
+    "cf_prediction_errors": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
