@@ -24,6 +24,7 @@ WITHOUT_PAIRS = {
     "cf_error_distribution": 30_000,
     "cf_prediction_errors": 30_000,
     "request_feature_null_profile": 30_000,
+    "tune_blend_weight": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
