@@ -25,6 +25,7 @@ WITHOUT_PAIRS = {
     "cf_prediction_errors": 30_000,
     "request_feature_null_profile": 30_000,
     "tune_blend_weight": 30_000,
+    "tune_neighbor_count": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
