@@ -26,6 +26,7 @@ WITHOUT_PAIRS = {
     "request_feature_null_profile": 30_000,
     "tune_blend_weight": 30_000,
     "tune_neighbor_count": 30_000,
+    "all_pairs_business_similarity": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
