@@ -28,6 +28,7 @@ WITHOUT_PAIRS = {
     "tune_neighbor_count": 30_000,
     "all_pairs_business_similarity": 30_000,
     "build_training_features": 80_000,
+    "cf_rmse": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
