@@ -29,6 +29,7 @@ WITHOUT_PAIRS = {
     "all_pairs_business_similarity": 30_000,
     "build_training_features": 80_000,
     "cf_rmse": 30_000,
+    "cf_rmse_by_route": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
