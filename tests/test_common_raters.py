@@ -30,6 +30,7 @@ WITHOUT_PAIRS = {
     "build_training_features": 80_000,
     "cf_rmse": 30_000,
     "cf_rmse_by_route": 30_000,
+    "cf_rmse_by_user_activity": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
