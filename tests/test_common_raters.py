@@ -31,6 +31,7 @@ WITHOUT_PAIRS = {
     "cf_rmse": 30_000,
     "cf_rmse_by_route": 30_000,
     "cf_rmse_by_user_activity": 30_000,
+    "kept_neighbor_tiers": 30_000,
 }
 JOBS = {
     "co_ratings": cf_queries.co_ratings,
