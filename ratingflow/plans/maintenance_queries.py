@@ -91,6 +91,7 @@ def resumable_cf_scoring(spark: SparkSession, data_dir: str, out_dir: str, n_chu
     cuts = list(plan["cuts"]) if plan is not None and plan["cuts"] is not None else []
     chunked = with_range_index(lines, "line_no", cuts, "chunk")
     model = cf.CfModel.from_valid(valid_ratings(spark, data_dir))
+    cells = None  # the stored ratings, which all chunks share
     done_now = 0
     for chunk in range(n_chunks):
         marker = f"{out}/committed/chunk={chunk}"
@@ -99,7 +100,8 @@ def resumable_cf_scoring(spark: SparkSession, data_dir: str, out_dir: str, n_chu
         if max_chunks is not None and done_now >= max_chunks:
             break
         part = chunked.where(F.col("chunk") == chunk).drop("chunk")
-        scored = cf.score_lines(model, part).select("line_no", "user_id", "business_id", "cf_score")
+        cells = cells or cf.numbered(model)
+        scored = cf.score_lines(model, part, cells=cells).select("line_no", "user_id", "business_id", "cf_score")
         scored.write.mode("overwrite").parquet(f"{out}/chunks/chunk={chunk}")
         write_marker(spark, marker, str(chunk))
         done_now += 1

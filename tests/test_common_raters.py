@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import cf, common_raters
 from ratingflow.operators import matrix as mx
-from ratingflow.plans import cf_queries, eval_queries, hybrid_queries
+from ratingflow.plans import cf_queries, eval_queries, hybrid_queries, maintenance_queries
 from ratingflow.plans.inputs import cf_model
 
 # The requested pairs of these tables have 340,804 raters to look up, counting the side with fewer raters.
@@ -121,3 +121,10 @@ def test_cells_of_popular_businesses_get_the_same_scores(spark, medium_dir, excl
     want = {(r.user_id, r.business_id): r.cf_score for r in every}
     assert len(every) == len(split) == len(want)
     assert {(r.user_id, r.business_id): r.cf_score for r in split} == pytest.approx(want)
+
+
+def test_chunks_share_the_stored_ratings(spark, small_dir, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cf, "number_businesses", lambda *tables: stored.append(common_raters.number_businesses(*tables)) or stored[-1])
+    assert maintenance_queries.resumable_cf_scoring(spark, small_dir, str(tmp_path)).count() > 0
+    assert len(stored) == 1
