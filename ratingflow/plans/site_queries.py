@@ -169,8 +169,9 @@ def predict_latent_factors(spark: SparkSession, data_dir: str, out_dir: str | No
     vectors = {"user": users.limit(0).select("user_id_number", F.array().cast("array<float>").alias("features")),
                "business": businesses.limit(0).select("business_id_number", F.array().cast("array<float>").alias("features"))}
     if not cells.isEmpty():
+        # A round's shuffle files are deleted at the next checkpoint. Otherwise those of all rounds would stay to the end.
         model = ALS(rank=rank, regParam=penalty, maxIter=rounds, seed=7, userCol="user_id_number",
-                    itemCol="business_id_number", ratingCol="rest").fit(rest)
+                    itemCol="business_id_number", ratingCol="rest", checkpointInterval=1).fit(rest)
         vectors = {name: f.select(F.col("id").alias(f"{name}_id_number"), "features")
                    for name, f in (("user", model.userFactors), ("business", model.itemFactors))}
     for name, side in (("user", users), ("business", businesses)):

@@ -1,5 +1,7 @@
 """Site reports, features as of a moment and latent factors."""
 
+import time
+
 import pytest
 
 from ratingflow.plans import site_queries, site_sql
@@ -19,6 +21,24 @@ def test_equals_its_sql(spark, request, folder, query, sql):
     assert_same_rows(query(spark, data_dir), duck_query(data_dir, sql))
 
 
+def test_the_factor_learner_deletes_old_shuffles(spark, small_dir, monkeypatch):
+    kept = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses
+    fit, left = site_queries.ALS.fit, []
+
+    def counted(learner, rows):
+        rows = spark.createDataFrame(rows.collect(), rows.schema)  # so that only the learner shuffles
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(2)  # for the shuffles of earlier jobs
+        before = kept().size()
+        model = fit(learner, rows)
+        left.append(kept().size() - before)
+        return model
+
+    monkeypatch.setattr(site_queries.ALS, "fit", counted)
+    site_queries.predict_latent_factors(spark, small_dir)
+    assert left[0] < 10, left  # there are ten rounds with two shuffles each
+
+
 def test_latent_factors_predict_better_than_neighbours(spark, medium_dir, tmp_path):
     out = str(tmp_path / "latent")
     scored = site_queries.predict_latent_factors(spark, medium_dir, out)
