@@ -109,6 +109,20 @@ def test_top_n_recommendations_matches_brute_force(spark, seed):
         assert [s for _, _, s in mine] == pytest.approx([s for _, s in ranked], abs=1e-9)
 
 
+def test_recommendations_do_not_depend_on_how_the_work_is_cut(spark, monkeypatch):
+    """As with large tables: raters are read in several steps, and a user's ratings fill several tables."""
+    from ratingflow.operators import recommendations
+
+    folder = tempfile.mkdtemp(prefix="ratingflow-topn-")
+    frame = _made_up_ratings(5)
+    spark.createDataFrame(frame, tables.RATING_SCHEMA).write.parquet(tables.table_path(folder, "ratings"))
+    monkeypatch.setattr(recommendations, "N_PARTS", 3)
+    monkeypatch.setattr(recommendations, "RATER_CELLS", 4)
+    monkeypatch.setattr(recommendations, "TABLE_CELLS", 10)
+    got = {(r["user_id"], r["rank"]): r["business_id"] for r in cf_queries.top_n_recommendations(spark, folder).collect()}
+    assert got == {(u, i): b for u, best in _brute_force_top_n(frame).items() for i, (b, _) in enumerate(best, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_approx_business_raters_close_to_exact(spark, folder):
     data_dir = os.path.join(data_root(), folder)

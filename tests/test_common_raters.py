@@ -32,8 +32,10 @@ WITHOUT_PAIRS = {
     "cf_rmse_by_route": 30_000,
     "cf_rmse_by_user_activity": 30_000,
     "kept_neighbor_tiers": 30_000,
+    "top_n_recommendations": 225_000,  # 13,500 ratings for 4 groups, and the 10 best of 1,585 users from 4 parts
 }
 JOBS = {
+    "top_n_recommendations": cf_queries.top_n_recommendations,
     "co_ratings": cf_queries.co_ratings,
     "predict_item_cf": cf_queries.predict_item_cf,
     "similar_businesses_top_k": cf_queries.similar_businesses_top_k,
