@@ -27,7 +27,7 @@ from ratingflow.operators import loading
 from ratingflow.operators import metrics
 from ratingflow.operators import model as mdl
 from ratingflow.plans.inputs import request_lines, valid_ratings
-from ratingflow.session import fresh_state_path, read_marker, state_path, write_marker
+from ratingflow.session import fresh_state_path, read_marker, release_shuffle_files, state_path, write_marker
 from ratingflow.sources import tables
 from ratingflow.sources.predictions import write_predictions_csv
 
@@ -100,6 +100,7 @@ def build_training_features(spark: SparkSession, data_dir: str,
     """
     out = out_dir or fresh_state_path(spark, "training_features")
     training_features(spark, data_dir, leave_self_out).write.mode("overwrite").parquet(out)
+    release_shuffle_files(spark)
     return spark.read.parquet(out)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow import session
 from ratingflow.operators import cf, common_raters
 from ratingflow.operators import matrix as mx
 from ratingflow.plans import cf_queries, eval_queries, hybrid_queries, maintenance_queries
@@ -92,6 +95,17 @@ def test_common_raters_are_not_shuffled(spark, medium_dir, no_broadcast, name):
         FEWER_ROWS.get(name, MOST_ROWS), WITHOUT_PAIRS.get(name, MOST_ROWS))
 
 
+def test_shuffle_files_of_stored_steps_are_deleted(spark):
+    kept = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses
+    session.release_shuffle_files(spark)
+    time.sleep(2)  # for the shuffles of earlier jobs
+    before = kept().size()
+    steps = [session.store(spark.range(100).repartition(n), "numbers") for n in (3, 4, 5, 6)]
+    time.sleep(2)
+    assert kept().size() - before <= 1  # Spark may still be reporting on the last step
+    assert [step.count() for step in steps] == [100] * 4
+
+
 @pytest.mark.parametrize("cells_in_a_step", [7, 2_000_000])
 def test_sums_equal_brute_force(spark, monkeypatch, cells_in_a_step):
     rng = np.random.default_rng(5)
